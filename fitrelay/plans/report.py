@@ -379,3 +379,119 @@ def fitness_report_all_tenants(t: SourceTables) -> DataFrame:
     out = with_pos.join(first, "company_id").withColumn(
         "position", (F.col("position") - F.col("_first") + 1).cast("int"))
     return out.select("company_id", "patient_id", "position", *[n for n, _ in REPORT_COLUMNS])
+
+
+def report_projection(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """Plain report columns of each chosen exam, without lookups, lists or backfill.
+
+    The transmission columns carry the exam's own date (NULL when missing).
+    """
+    chosen = latest_valid_exam(t, company_id)
+    exams = t.examinations.select(F.col("id").alias("examination_id"), "description", "result",
+                                  "prescription_to_company", "transmission_date")
+    patients = t.patients.select(F.col("id").alias("patient_id"), "surname", "name", "fiscal_code")
+    offices = t.offices.select(F.col("id").alias("office_id"), F.col("name").alias("office_name"),
+                               F.col("company_id").alias("office_company"))
+    companies = F.broadcast(t.companies.select(F.col("id").alias("office_company"),
+                                               "business_name"))
+    r = (chosen.join(exams, "examination_id").join(patients, "patient_id")
+         .join(offices, "office_id", "left").join(companies, "office_company", "left"))
+    null_text = F.lit(None).cast("string")
+    own_tx = text_to_date(F.col("transmission_date"))
+    return r.select(
+        "patient_id", F.col("surname").alias("last_name"), F.col("name").alias("first_name"),
+        "fiscal_code", F.col("description").alias("tipologia"), "result",
+        F.col("prescription_to_company").alias("prescriptions"),
+        null_text.alias("immuno_judgement"), null_text.alias("immuno_expiration"),
+        own_tx.alias("transmission_to_worker"), own_tx.alias("transmission_to_employer"),
+        F.col("business_name").alias("company_name"), F.col("office_name").alias("office_location"))
+
+
+def asof_backfill(t: SourceTables) -> DataFrame:
+    """Every exam's three dates after backfill: two as dates, the judgement date as text."""
+    filled = exam_backfill(t)
+    return filled.select(
+        "examination_id",
+        text_to_date("expiration_date").alias("expiration_date"),
+        text_to_date("transmission_date").alias("transmission_date"),
+        "result_file_date")
+
+
+def collated_positions(report: DataFrame) -> DataFrame:
+    """patient_id, last_name and position of report rows."""
+    return report.select("patient_id", "last_name", "position")
+
+
+def unsendable_rows(report: DataFrame) -> DataFrame:
+    """Report rows whose business key is NULL, empty, or shared with another row.
+
+    Keys are compared exactly.  Shared keys are found by counting rows per key
+    (a map-side-combined aggregate) and joining the counts back.
+    """
+    shared = (report.where(F.col("fiscal_code").isNotNull() & (F.col("fiscal_code") != ""))
+              .groupBy("fiscal_code").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    r = report.select("patient_id", "fiscal_code").join(shared, "fiscal_code", "left")
+    reason = (F.when(F.col("fiscal_code").isNull(), F.lit("null_key"))
+              .when(F.col("fiscal_code") == "", F.lit("empty_key"))
+              .when(F.col("_n").isNotNull(), F.lit("shared_key")))
+    return r.select("patient_id", "fiscal_code", reason.alias("reason")).where(
+        F.col("reason").isNotNull())
+
+
+def dropped_by_ended_contract(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """Employees whose latest eligible exam lies on an ended contract.
+
+    ``rehired`` tells whether the patient still holds an active contract at
+    one of the company's offices, which the report nevertheless ignores.
+    """
+    chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
+    dropped = chosen.where(F.col("contract_end").isNotNull())
+    offices = tenant_offices(t.offices, company_id).select("office_id")
+    active = (t.assumptions.where(F.col("end_date").isNull()).select("patient_id", "office_id")
+              .join(offices, "office_id", "left_semi").select("patient_id").distinct()
+              .withColumn("rehired", F.lit(True)))
+    return dropped.join(active, "patient_id", "left").select(
+        "patient_id", F.col("id").alias("examination_id"),
+        F.col("contract_end").alias("end_date"),
+        F.coalesce(F.col("rehired"), F.lit(False)).alias("rehired"))
+
+
+def backfill_provenance(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """For each backfilled date of the report's exams, the exam that supplied it."""
+    cid = checked_company_id(company_id)
+    chosen = chosen_exams(t, company_id)
+    long = chosen.select(
+        "patient_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_source").alias("source"))
+            for c in BACKFILLED_DATES])).alias("_p"))
+    long = long.select("patient_id", "_p.column_name",
+                       F.col("_p.source").alias("source_examination_id")).where(
+        F.col("source_examination_id").isNotNull())
+    src = (t.examinations.select(F.col("id").alias("source_examination_id"), "assumption_id")
+           .join(t.assumptions.select(F.col("id").alias("assumption_id"), "office_id"),
+                 "assumption_id", "left")
+           .join(t.offices.select(F.col("id").alias("office_id"), "company_id"), "office_id",
+                 "left"))
+    return long.join(src, "source_examination_id", "left").select(
+        "patient_id", "column_name", "source_examination_id",
+        (~F.coalesce(F.col("company_id") == F.lit(cid), F.lit(False))).alias("other_company"))
+
+
+def collapse_per_entity(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """Rows the risk-by-test join would produce per employee before collapsing.
+
+    Counting each side per key and multiplying avoids ever producing them.
+    """
+    chosen = latest_valid_exam(t, company_id).join(
+        t.assumptions.select(F.col("id").alias("assumption_id"), "duty_id"), "assumption_id")
+    risks = t.duty_has_risk.groupBy("duty_id").agg(F.count(F.lit(1)).alias("_r"))
+    tests = (t.examination_details.where(F.col("deleted_at").isNull())
+             .join(chosen.select("examination_id"), "examination_id", "left_semi")
+             .groupBy("examination_id").agg(F.count(F.lit(1)).alias("_t")))
+    r = chosen.join(risks, "duty_id", "left").join(tests, "examination_id", "left")
+    one = F.lit(1).cast("long")
+    rr = F.when(F.coalesce(F.col("_r"), F.lit(0)) == 0, one).otherwise(F.col("_r"))
+    tt = F.when(F.coalesce(F.col("_t"), F.lit(0)) == 0, one).otherwise(F.col("_t"))
+    return r.select("patient_id", "examination_id", (rr * tt).cast("long").alias("fanout_rows"))

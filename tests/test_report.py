@@ -1,0 +1,18 @@
+"""The fitness report against its independent DuckDB statement."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from fitrelay import jobs
+from tests.oracle import assert_same
+
+FITNESS_REPORT_SQL = resources.files("fitrelay.plans").joinpath("fitness_report.sql").read_text()
+
+
+def test_fitness_report_matches_sql(spark, sf_mid):
+    assert_same(jobs.fitness_report_job(spark, sf_mid), sf_mid, FITNESS_REPORT_SQL)
+
+
+def test_fitness_report_small(spark, sf_small):
+    assert_same(jobs.fitness_report_job(spark, sf_small), sf_small, FITNESS_REPORT_SQL)
