@@ -66,9 +66,14 @@ def _decomposition_tables() -> tuple[str, str, str]:
 
 
 def strip_accents(c: Column | str) -> Column:
-    """NFD decomposition followed by removal of combining marks."""
+    """NFD decomposition followed by removal of combining marks.
+
+    Pure ASCII text (the common case) skips both table lookups.
+    """
     src, dst, marks = _decomposition_tables()
-    return F.regexp_replace(F.translate(_col(c), src, dst), marks, "")
+    c = _col(c)
+    return F.when(c.rlike("^[\\x00-\\x7F]*\\z"), c).otherwise(
+        F.regexp_replace(F.translate(c, src, dst), marks, ""))
 
 
 def fold(c: Column | str) -> Column:

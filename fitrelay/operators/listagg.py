@@ -23,16 +23,19 @@ def distinct_list_agg(
     label_col: str,
     out_col: str,
     separator: str = ", ",
+    fold_col: str | None = None,
 ) -> DataFrame:
     """One row per group of ``df`` with its distinct labels joined by ``separator``.
 
     NULL labels are ignored; a group whose labels are all NULL gets NULL.
     NULL group keys form their own group.  Sorting is by the folded label in
     code-point order, the spelling shown is the smallest one of each fold.
+    Pass ``fold_col`` when the fold was computed upstream (for example once
+    per catalogue entry before a join), so it is not recomputed per row.
     """
+    folded = F.col(fold_col) if fold_col else fold(label_col)
     per_fold = (
-        df.select(*group_cols, F.col(label_col).alias("_label"))
-        .withColumn("_fold", fold("_label"))
+        df.select(*group_cols, F.col(label_col).alias("_label"), folded.alias("_fold"))
         .groupBy(*group_cols, "_fold")
         .agg(F.min("_label").alias("_label"))
     )

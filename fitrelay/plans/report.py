@@ -121,9 +121,11 @@ def duty_risk_lists(t: SourceTables) -> DataFrame:
     Repeated (duty, risk) pairs count once and links to missing risks are
     ignored (inner join to the risk catalogue, which is broadcast).
     """
-    r = F.broadcast(t.risks.select(F.col("id").alias("risk_id"), F.col("description")))
+    r = F.broadcast(t.risks.select(F.col("id").alias("risk_id"), F.col("description"),
+                                   fold("description").alias("label_fold")))
     bridge = t.duty_has_risk.select("duty_id", "risk_id").join(r, "risk_id", "inner")
-    return distinct_list_agg(bridge, ["duty_id"], "description", "risk_factors")
+    return distinct_list_agg(bridge, ["duty_id"], "description", "risk_factors",
+                             fold_col="label_fold")
 
 
 def bridge_join(t: SourceTables) -> DataFrame:
@@ -145,9 +147,10 @@ def exam_test_lists(t: SourceTables, exam_ids: DataFrame | None = None) -> DataF
     ).select("examination_id", "test_id")
     if exam_ids is not None:
         details = details.join(exam_ids, "examination_id", "left_semi")
-    tests = F.broadcast(t.tests.select(F.col("id").alias("test_id"), "description"))
+    tests = F.broadcast(t.tests.select(F.col("id").alias("test_id"), "description",
+                                       fold("description").alias("label_fold")))
     return distinct_list_agg(details.join(tests, "test_id", "inner"), ["examination_id"],
-                             "description", "integrative_tests")
+                             "description", "integrative_tests", fold_col="label_fold")
 
 
 def filtered_left_join(t: SourceTables) -> DataFrame:
