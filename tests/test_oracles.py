@@ -57,5 +57,7 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_statement(spark, name, folder):
     sf_dir = os.path.join(data_root(), folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     sql = SQL_DIR.joinpath(f"{name}.sql").read_text()
     assert_same(JOBS[name](spark, sf_dir), sf_dir, sql)
