@@ -21,6 +21,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Canonical decompositions and non-zero combining classes all lie below this
+# code point (planes 0-2); higher planes hold no such characters.
+_LAST_PLANE_END = 0x30000
+
+
 @functools.lru_cache(maxsize=1)
 def _decomposition_tables() -> tuple[str, str, str]:
     """(from, to, combining-class regex) derived from ``unicodedata``.
@@ -32,7 +37,7 @@ def _decomposition_tables() -> tuple[str, str, str]:
     are left as they are; for Hangul this keeps the same code-point order.
     """
     mapped_from, mapped_to, deleted = [], [], []
-    for cp in range(0x110000):
+    for cp in range(_LAST_PLANE_END):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
@@ -47,7 +52,7 @@ def _decomposition_tables() -> tuple[str, str, str]:
             deleted.append(ch)
     ranges = []
     start = prev = None
-    for cp in range(0x110000):
+    for cp in range(_LAST_PLANE_END):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         if unicodedata.combining(chr(cp)):

@@ -9,7 +9,8 @@ Two plans are offered:
 * :func:`asof_for_single_targets` - when every key has at most one target
   (one chosen exam per patient).  History is joined to its key's target and
   reduced with a map-side-combined ``max(struct)``; each history row meets at
-  most one target, so the work is linear in the history.
+  most one target, so the work is linear in the history.  The join is salted
+  so that one key with a huge history is still spread over many tasks.
 
 * :func:`asof_latest_before` - for any number of targets per key.  It never
   pairs rows with each other and never builds a window over a whole key:
@@ -50,19 +51,30 @@ def asof_for_single_targets(
     id_col: str,
     values: list[AsofValue],
     target_time: str = "target_time",
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Best earlier value per key when ``targets`` holds at most one row per key.
 
     ``targets`` has ``key`` and ``target_time``; ``history`` has ``key``,
     ``time_col``, ``id_col`` and whatever the value expressions read.  Returns
     ``key`` plus, per value, a struct ``<name>`` of (t, id, v) or NULL.
+
+    History rows are spread over ``salt_buckets`` sub-keys (a hash of their
+    id) and each target is repeated once per sub-key, so a key holding a large
+    share of the history is joined and pre-aggregated by many tasks; the
+    per-sub-key maxima are then combined per key.
     """
     hist = history.select(
         F.col(key), F.col(time_col), F.col(id_col),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(salt_buckets)).alias("_salt"),
         *[_candidate(v, time_col, id_col).alias(f"_c_{v.name}") for v in values])
-    joined = hist.join(targets.select(key, target_time), key, "inner").where(
+    salted = targets.select(key, target_time,
+                            F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+    joined = hist.join(salted, [key, "_salt"], "inner").where(
         F.col(time_col) < F.col(target_time))
-    return joined.groupBy(key).agg(*[F.max(f"_c_{v.name}").alias(v.name) for v in values])
+    partial = joined.groupBy(key, "_salt").agg(
+        *[F.max(f"_c_{v.name}").alias(v.name) for v in values])
+    return partial.groupBy(key).agg(*[F.max(v.name).alias(v.name) for v in values])
 
 
 def asof_latest_before(

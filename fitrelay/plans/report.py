@@ -103,12 +103,13 @@ def lookup_enrich(t: SourceTables) -> DataFrame:
     a = t.assumptions.select(F.col("id").alias("assumption_id"), "duty_id", "office_id")
     d = t.duties.select(F.col("id").alias("duty_id"), F.col("description").alias("duty_description"),
                         "base_periodicity")
-    u = F.broadcast(t.users.select(F.col("id").alias("user_id"), F.col("name").alias("doctor_name"),
-                                   F.col("surname").alias("doctor_surname")))
+    u = t.bounded_broadcast("users", t.users.select(
+        F.col("id").alias("user_id"), F.col("name").alias("doctor_name"),
+        F.col("surname").alias("doctor_surname")))
     o = t.offices.select(F.col("id").alias("office_id"), F.col("name").alias("office_name"),
                          "company_id")
-    c = F.broadcast(t.companies.select(F.col("id").alias("company_id"),
-                                       F.col("business_name").alias("company_name")))
+    c = t.bounded_broadcast("companies", t.companies.select(
+        F.col("id").alias("company_id"), F.col("business_name").alias("company_name")))
     return (e.join(a, "assumption_id", "left").join(d, "duty_id", "left").join(u, "user_id", "left")
             .join(o, "office_id", "left").join(c, "company_id", "left")
             .select("examination_id", "duty_description", "base_periodicity", "doctor_name",
@@ -121,8 +122,9 @@ def duty_risk_lists(t: SourceTables) -> DataFrame:
     Repeated (duty, risk) pairs count once and links to missing risks are
     ignored (inner join to the risk catalogue, which is broadcast).
     """
-    r = F.broadcast(t.risks.select(F.col("id").alias("risk_id"), F.col("description"),
-                                   fold("description").alias("label_fold")))
+    r = t.bounded_broadcast("risks", t.risks.select(
+        F.col("id").alias("risk_id"), F.col("description"),
+        fold("description").alias("label_fold")))
     bridge = t.duty_has_risk.select("duty_id", "risk_id").join(r, "risk_id", "inner")
     return distinct_list_agg(bridge, ["duty_id"], "description", "risk_factors",
                              fold_col="label_fold")
@@ -147,8 +149,8 @@ def exam_test_lists(t: SourceTables, exam_ids: DataFrame | None = None) -> DataF
     ).select("examination_id", "test_id")
     if exam_ids is not None:
         details = details.join(exam_ids, "examination_id", "left_semi")
-    tests = F.broadcast(t.tests.select(F.col("id").alias("test_id"), "description",
-                                       fold("description").alias("label_fold")))
+    tests = t.bounded_broadcast("tests", t.tests.select(
+        F.col("id").alias("test_id"), "description", fold("description").alias("label_fold")))
     return distinct_list_agg(details.join(tests, "test_id", "inner"), ["examination_id"],
                              "description", "integrative_tests", fold_col="label_fold")
 
@@ -293,12 +295,13 @@ def _report_columns(t: SourceTables, chosen: DataFrame) -> DataFrame:
     duties = t.duties.select(F.col("id").alias("duty_id"), F.col("description").alias("duty_label"),
                              "base_periodicity")
     duty_info = duties.join(duty_risk_lists(t), "duty_id", "left")
-    users = F.broadcast(t.users.select(F.col("id").alias("user_id"), F.col("name").alias("u_name"),
-                                       F.col("surname").alias("u_surname")))
+    users = t.bounded_broadcast("users", t.users.select(
+        F.col("id").alias("user_id"), F.col("name").alias("u_name"),
+        F.col("surname").alias("u_surname")))
     offices = t.offices.select(F.col("id").alias("office_id"), F.col("name").alias("office_name"),
                                F.col("company_id").alias("office_company"))
-    companies = F.broadcast(t.companies.select(F.col("id").alias("office_company"),
-                                               "business_name"))
+    companies = t.bounded_broadcast("companies", t.companies.select(
+        F.col("id").alias("office_company"), "business_name"))
     tests = exam_test_lists(t, chosen.select(F.col("id").alias("examination_id")))
 
     r = (chosen.join(patients, "patient_id", "inner")
@@ -395,8 +398,8 @@ def report_projection(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFra
     patients = t.patients.select(F.col("id").alias("patient_id"), "surname", "name", "fiscal_code")
     offices = t.offices.select(F.col("id").alias("office_id"), F.col("name").alias("office_name"),
                                F.col("company_id").alias("office_company"))
-    companies = F.broadcast(t.companies.select(F.col("id").alias("office_company"),
-                                               "business_name"))
+    companies = t.bounded_broadcast("companies", t.companies.select(
+        F.col("id").alias("office_company"), "business_name"))
     r = (chosen.join(exams, "examination_id").join(patients, "patient_id")
          .join(offices, "office_id", "left").join(companies, "office_company", "left"))
     null_text = F.lit(None).cast("string")

@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 from fitrelay.schemas import RECEIVER_RESPONSES_SCHEMA, REPORT_TABLES, SOURCE_SCHEMAS
 
 
+# Largest catalogue (in rows) that is broadcast to every task of a join.
+BROADCAST_MAX_ROWS = 200_000
+
+
 class MissingColumnError(ValueError):
     """A declared column is absent from a source table."""
 
@@ -90,6 +94,7 @@ class SourceTables:
         self.spark = spark
         self.location = location
         self._cache: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
@@ -99,6 +104,24 @@ class SourceTables:
                 self._cache[table] = read_parquet_table(self.spark, self.location, table)
         return self._cache[table]
 
+    def row_count(self, table: str) -> int:
+        """Rows of a table (counted once per instance; Parquet answers from footers)."""
+        if table not in self._counts:
+            self._counts[table] = self[table].count()
+        return self._counts[table]
+
+    def bounded_broadcast(self, table: str, df: DataFrame,
+                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+        """``df`` (a projection of ``table``) hinted for broadcast if the table is small.
+
+        Catalogue tables (companies, doctors, tests, risks) keep their size as
+        the data grows; their row count is checked rather than assumed, and a
+        table above ``max_rows`` is joined the ordinary way.
+        """
+        if self.row_count(table) <= max_rows:
+            return F.broadcast(df)
+        return df
+
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in SOURCE_SCHEMAS:
             raise AttributeError(table)
