@@ -72,3 +72,18 @@ def shared_dir(spark: SparkSession, local_fallback: str | None = None) -> str:
 def fresh_subdir(base: str, prefix: str) -> str:
     """A new, unique path below ``base`` (never reused, never deleted)."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Use when one result feeds several branches of a job, so that it is
+    computed once and survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before cutting lineage")
+        spark.sparkContext.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

@@ -53,8 +53,13 @@ def start_ack_stream(spark: SparkSession, answers_dir: str, output_path: str,
               .dropDuplicates(["_answer"]).drop("_answer"))
     status = key_status(unique, deduplicated=True)
 
+    base = output_path.rstrip("/")
+
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/epoch={epoch:012d}")
+        batch.write.mode("overwrite").parquet(f"{base}/epoch={epoch:012d}")
+        # A one-row pointer, appended after the epoch is complete.
+        spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode(
+            "append").parquet(f"{base}/_epochs")
 
     writer = (status.writeStream.outputMode("complete").foreachBatch(write_epoch)
               .option("checkpointLocation", checkpoint_path))
@@ -63,11 +68,11 @@ def start_ack_stream(spark: SparkSession, answers_dir: str, output_path: str,
 
 
 def latest_status(spark: SparkSession, output_path: str) -> DataFrame:
-    """The rows of the most recent epoch written by the stream.
+    """The rows of the most recent complete epoch written by the stream.
 
-    Epoch folders become visible only when their write job commits, so the
-    newest visible epoch is always complete.
+    The pointer table names epochs only after they are fully written, so the
+    newest pointer always names a complete result; only that epoch is read.
     """
-    all_epochs = spark.read.parquet(output_path)
-    newest = all_epochs.agg(F.max("epoch").alias("epoch"))
-    return all_epochs.join(newest, "epoch", "left_semi").drop("epoch")
+    base = output_path.rstrip("/")
+    newest = spark.read.parquet(f"{base}/_epochs").agg(F.max("epoch")).first()[0]
+    return spark.read.parquet(f"{base}/epoch={newest:012d}")
