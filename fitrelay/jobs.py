@@ -11,7 +11,6 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from fitrelay.functions import dates as fd
 from fitrelay.functions.text import blank_default, concat_name
 from fitrelay.operators import delivery as dl
+from fitrelay.operators.listagg import distinct_list_agg
 from fitrelay.plans import payload as pl
 from fitrelay.plans import report as rp
 from fitrelay.plans.sync import SyncConfig, results_frame, run_sync
@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_EXECUTION_ID = "fitness-export"
 DEFAULT_ENDPOINT = "https://receiver.invalid/employees"
-DEFAULT_SYNC_KEY = f"company:{rp.DEFAULT_COMPANY_ID}"
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -45,7 +44,7 @@ def work_root(spark: SparkSession, output_root: str | None, prefix: str) -> str:
     The shared folder is ``spark.checkpoint.dir``; only when a session has
     none (a laptop run) is a private folder registered in its place.
     """
-    base = output_root or shared_dir(spark, local_fallback=tempfile.mkdtemp(prefix="fitrelay-"))
+    base = output_root or shared_dir(spark, make_fallback=True)
     return fresh_subdir(base, prefix)
 
 
@@ -104,7 +103,6 @@ def union_by_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_list_agg_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per office of the duty catalogue, its distinct duty labels as one list."""
-    from fitrelay.operators.listagg import distinct_list_agg
     duties = _tables(spark, source_dir).duties
     return distinct_list_agg(duties, ["office_id"], "description", "labels")
 

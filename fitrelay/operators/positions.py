@@ -7,8 +7,10 @@ the partition (from ``monotonically_increasing_id``), per-partition counts
 give each partition's starting position, and a broadcast of those few counts
 (one row per partition) turns local offsets into global positions.
 
-The order columns must form a unique key (end them with an id) so the
-positions are deterministic and every recomputation agrees.
+The tagged rows are checkpointed once before the counts are taken, so the
+counts and the rows come from one materialised range partitioning (two
+separate range exchanges could sample different bounds).  The order columns
+must form a unique key (end them with an id) so positions are deterministic.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitrelay.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -25,11 +29,11 @@ def add_positions(df: DataFrame, order: list[Column], name: str = "position") ->
     keyed = df.select("*", *[c.alias(k) for c, k in zip(order, key_names)])
     ranged = keyed.repartitionByRange(*key_names).sortWithinPartitions(*key_names)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.select(
+    tagged = cut_lineage(ranged.select(
         "*",
         F.shiftright(mid, _LOCAL_BITS).alias("_part"),
         (mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))).alias("_local"),
-    )
+    ))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, tiny input for this ordered window.
     starts = counts.select(

@@ -36,6 +36,7 @@ from fitrelay.operators.latest import latest_per_key
 from fitrelay.operators.listagg import distinct_list_agg
 from fitrelay.operators.positions import add_positions
 from fitrelay.schemas import REPORT_COLUMNS
+from fitrelay.session import cut_lineage
 from fitrelay.sources.tables import SourceTables
 
 DEFAULT_COMPANY_ID = 189
@@ -191,8 +192,13 @@ def tenant_candidate_exams(t: SourceTables, company_id) -> DataFrame:
 
 
 def all_tenant_candidate_exams(t: SourceTables) -> DataFrame:
-    """Eligible exams with contract fields and the company of the contract's office."""
-    offices = t.offices.select(F.col("id").alias("office_id"), "company_id")
+    """Eligible exams with contract fields and the company of the contract's office.
+
+    Only offices of companies present in the company table count.
+    """
+    companies = t.companies.select(F.col("id").alias("company_id"))
+    offices = t.offices.select(F.col("id").alias("office_id"), "company_id").join(
+        companies, "company_id", "left_semi")
     contracts = t.assumptions.select(
         F.col("id").alias("assumption_id"), "office_id", "patient_id", "duty_id", "duty_alias",
         F.col("end_date").alias("contract_end")
@@ -343,7 +349,8 @@ def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
     Backfill sources are recorded in ``<date>_source`` columns.
     """
     chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
-    chosen = chosen.where(F.col("contract_end").isNull())
+    # One row per active employee, read by the backfill and by the lookups.
+    chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
     found = asof_for_single_targets(
         backfill_history(t), targets, "patient_id", "start_date", "id", _backfill_values())
@@ -372,7 +379,7 @@ def fitness_report_all_tenants(t: SourceTables) -> DataFrame:
     (taken per company) lies on an active contract.
     """
     chosen = latest_exam_per_patient(all_tenant_candidate_exams(t), ["company_id", "patient_id"])
-    chosen = chosen.where(F.col("contract_end").isNull())
+    chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
     found = asof_latest_before(backfill_history(t), targets, "patient_id", "start_date", "id",
                                _backfill_values())

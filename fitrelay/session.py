@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ BASE_CONF = {
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -48,7 +50,8 @@ def build_session(
     return spark
 
 
-def shared_dir(spark: SparkSession, local_fallback: str | None = None) -> str:
+def shared_dir(spark: SparkSession, local_fallback: str | None = None,
+               make_fallback: bool = False) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, run folders and snapshot stores of ad-hoc runs live there so
@@ -61,6 +64,8 @@ def shared_dir(spark: SparkSession, local_fallback: str | None = None) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if local_fallback is None and make_fallback:
+        local_fallback = tempfile.mkdtemp(prefix="fitrelay-")
     if local_fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set; pass a local fallback folder")
     os.makedirs(local_fallback, exist_ok=True)
@@ -78,12 +83,10 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
     Use when one result feeds several branches of a job, so that it is
-    computed once and survives the loss of the executors that computed it.
+    computed once, every branch sees exactly the same rows, and the result
+    survives the loss of the executors that computed it.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before cutting lineage")
-        spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(shared_dir(spark, make_fallback=True))
     return df.checkpoint(eager=True)

@@ -1,29 +1,42 @@
-"""Physical plan checks for the flagship report."""
+"""Physical plan checks for the parts of the flagship report."""
 
 from __future__ import annotations
 
 from fitrelay import jobs
+from fitrelay.plans import report as rp
+from fitrelay.sources.tables import SourceTables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_plan_stays_in_the_jvm_and_never_pairs_rows(spark, sf_small):
-    plan = _plan(jobs.fitness_report_job(spark, sf_small))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                 "BroadcastNestedLoopJoin"):
-        assert node not in plan, node
-
-
-def test_report_scans_are_pruned_and_filtered(spark, sf_small):
-    plan = _plan(jobs.fitness_report_job(spark, sf_small))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    exam_scans = [s for s in scans if "examinations.parquet" in s]
-    assert exam_scans
-    for s in exam_scans:
-        assert "prescription_to_employee" not in s and "transmission_method" not in s
-    detail_scans = [s for s in scans if "examination_details.parquet" in s]
-    assert detail_scans and all("json" not in s.split("ReadSchema")[1] for s in detail_scans)
-    assert any("PushedFilters: [IsNull(deleted_at)" in s for s in detail_scans)
-    assert any("EqualTo(company_id,189)" in s for s in scans if "offices.parquet" in s)
+def _scans(plan: str, table: str) -> list[str]:
+    return [line for line in plan.splitlines()
+            if "FileScan parquet" in line and f"{table}.parquet" in line]
+
+
+def test_report_parts_stay_in_the_jvm_and_never_pair_rows(spark, sf_small):
+    t = SourceTables(spark, sf_small)
+    chosen = rp.chosen_exams(t)
+    parts = [chosen, rp._report_columns(t, chosen), jobs.fitness_report_job(spark, sf_small),
+             jobs.fitness_report_all_tenants_job(spark, sf_small)]
+    for df in parts:
+        plan = _plan(df)
+        for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                     "BroadcastNestedLoopJoin"):
+            assert node not in plan, node
+
+
+def test_scans_are_pruned_and_filtered(spark, sf_small):
+    t = SourceTables(spark, sf_small)
+    cand = _plan(rp.tenant_candidate_exams(t, 189))
+    assert any("EqualTo(company_id,189)" in s for s in _scans(cand, "offices"))
+    for s in _scans(cand, "examinations") + _scans(_plan(rp.backfill_history(t)), "examinations"):
+        read = s.split("ReadSchema")[1]
+        assert "prescription_to_employee" not in read and "transmission_method" not in read
+    hist = _plan(rp.backfill_history(t))
+    assert any("EqualTo(no_show,0)" in s for s in _scans(hist, "examinations"))
+    details = _scans(_plan(rp.exam_test_lists(t)), "examination_details")
+    assert details and all("json" not in s.split("ReadSchema")[1] for s in details)
+    assert any("IsNull(deleted_at)" in s for s in details)
