@@ -30,7 +30,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitrelay.operators import changes as ch
@@ -100,7 +100,17 @@ def _sorted_keys(keys: list[str | None]) -> list[str | None]:
     return sorted(keys, key=lambda k: (k is not None, k or ""))
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
+def _materialise(df: DataFrame, path: str, **metrics) -> DataFrame | tuple[DataFrame, dict]:
+    """Write ``df`` as a table of the run and continue from the written copy.
+
+    Named ``metrics`` (aggregate Columns) are observed while writing, so counts
+    come with the write instead of a separate job.
+    """
+    if metrics:
+        obs = Observation(f"m{abs(hash(path))}")
+        df.observe(obs, *[c.alias(n) for n, c in metrics.items()]).write.mode(
+            "errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path), obs.get
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -126,15 +136,20 @@ def run_sync(
     previous = store.read(compared_to)
 
     cols = ["patient_id", "position"] + [n for n, _ in REPORT_COLUMNS]
-    hashed = _materialise(with_fingerprint(report.select(*cols)), f"{run_dir}/report")
+    delivered = ch.delivered_hashes(previous).withColumn("_seen", F.lit(True))
+    flagged = with_fingerprint(report.select(*cols)).join(delivered, "_hash", "left")
+    flagged, seen = _materialise(
+        flagged.select(*cols, "_hash", F.coalesce("_seen", F.lit(False)).alias("_seen")),
+        f"{run_dir}/report", rows=F.count(F.lit(1)), pending=F.count_if(~F.col("_seen")))
+    total_rows, changed = seen["rows"], seen["pending"]
+    hashed = flagged.drop("_seen")
     csv_path = write_csv_export(csv_records(hashed, REPORT_COLUMNS, "position"),
                                 export_path(root, execution_id, run_time))
 
-    pending = ch.changeset(hashed, previous)
-    total_rows = hashed.count()
-    changed = pending.count()
-    sent = _materialise(ch.capped_batch(pending, config.max_rows), f"{run_dir}/sent")
-    count = sent.count()
+    pending = flagged.where(~F.col("_seen")).drop("_seen")
+    sent, seen = _materialise(ch.capped_batch(pending, config.max_rows), f"{run_dir}/sent",
+                              rows=F.count(F.lit(1)))
+    count = seen["rows"]
 
     def result(status: str, **kw) -> SyncResult:
         return SyncResult(execution_id=execution_id, dry_run=config.dry_run,
