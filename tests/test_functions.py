@@ -35,7 +35,7 @@ def test_fold_matches_unicode_rule(spark):
         + [chr(c) for c in range(0x386, 0x3CF)]
         + [chr(c) for c in range(0x400, 0x460)]
         + [chr(c) for c in range(0x1E00, 0x1F00)]
-        + [" ", " ", " ", "'", "’"]
+        + ["\u00a0", " ", " ", "'", "’"]
     )
     words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
     words += ["Rossi ", "ROSSI", "Rossì", "Rossì", "D'Amico", "  lead", "ÀÉÎÕÜ", "Ωμέγα"]
@@ -53,9 +53,9 @@ def test_fold_of_null_is_null(spark):
 def test_blank_default(spark):
     # Texts that are blank: empty, spaces, tabs and line breaks, and the
     # Unicode spaces a text editor can leave behind.
-    blanks = ["", "   ", "\t\r\n", "\u000b\u000c", " ", "　", "﻿", "   ",
-              "  ", "   "]
-    kept = ["text", " text ", "a\nb", "-", "​"]
+    blanks = ["", "   ", "\t\r\n", "\u000b\u000c", "\u00a0", "\u3000", "\ufeff", "\u2028 \u2029",
+              "\u2000\u200a", "\u202f\u205f\u1680"]
+    kept = ["text", " text ", "a\nb", "-", "\u200b"]
     rows = [(b,) for b in blanks] + [(k,) for k in kept] + [(None,)]
     df = spark.createDataFrame(rows, "p string")
     out = [r[0] for r in df.select(blank_default("p")).collect()]
@@ -126,7 +126,7 @@ def test_json_and_fingerprint_match_python(spark):
         ("plain", 1, dt.date(2024, 1, 2), dt.datetime(2024, 5, 6, 7, 8, 9, 123000)),
         ('quote " and back\\slash', None, None, None),
         ("line\nbreak\r\ttab \u0001\u001f\u007f", 0, dt.date(1999, 12, 31), dt.datetime(2020, 1, 1)),
-        ("accents àèìòù ß 漢字   emoji 😀", -5, None, dt.datetime(2021, 6, 1, 0, 0, 0, 999999)),
+        ("accents àèìòù ß 漢字 \u2028 emoji 😀", -5, None, dt.datetime(2021, 6, 1, 0, 0, 0, 999999)),
         ("bell\u0008 feed\u000c", 7, None, None),
         (None, None, None, None),
     ]
