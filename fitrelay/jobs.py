@@ -232,6 +232,13 @@ def fitness_report_all_tenants_job(spark: SparkSession, source_dir: str) -> Data
     return rp.fitness_report_all_tenants(_tables(spark, source_dir))
 
 
+def fitness_expiring_soon_job(spark: SparkSession, source_dir: str,
+                              company_id=rp.DEFAULT_COMPANY_ID, within_days: int = 60
+                              ) -> DataFrame:
+    """Active employees whose fitness has expired or expires within ``within_days``."""
+    return rp.fitness_expiring_soon(_tables(spark, source_dir), company_id, within_days)
+
+
 def collated_sort_job(spark: SparkSession, source_dir: str,
                       company_id=rp.DEFAULT_COMPANY_ID) -> DataFrame:
     """Report order: collated surname, then patient id."""

@@ -508,3 +508,23 @@ def collapse_per_entity(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataF
     rr = F.when(F.coalesce(F.col("_r"), F.lit(0)) == 0, one).otherwise(F.col("_r"))
     tt = F.when(F.coalesce(F.col("_t"), F.lit(0)) == 0, one).otherwise(F.col("_t"))
     return r.select("patient_id", "examination_id", (rr * tt).cast("long").alias("fanout_rows"))
+
+
+def fitness_expiring_soon(t: SourceTables, company_id=DEFAULT_COMPANY_ID,
+                          within_days: int = 60, as_of=None) -> DataFrame:
+    """Active employees whose fitness judgement has expired or expires soon.
+
+    ``as_of`` defaults to the calendar date of the latest recorded visit, so a
+    run over an extract is reproducible.  Rows without an expiration date are
+    not listed.  ``days_left`` is negative for judgements already expired.
+    """
+    report = fitness_report(t, company_id)
+    if as_of is None:
+        # A single scalar: the calendar date of the latest recorded visit.
+        as_of = t.examinations.agg(F.to_date(F.max("start_date"))).first()[0]
+    days_left = F.datediff(F.col("expiration_date"), F.lit(as_of).cast("date"))
+    out = report.where(F.col("expiration_date").isNotNull() & (days_left <= within_days))
+    return out.select(
+        "patient_id", "position", "last_name", "first_name", "fiscal_code", "expiration_date",
+        days_left.cast("int").alias("days_left"),
+        F.when(days_left < 0, F.lit("expired")).otherwise(F.lit("expiring")).alias("status"))

@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 JOBS = {
     "fitness_report": jobs.fitness_report_job,
     "fitness_report_all_tenants": jobs.fitness_report_all_tenants_job,
+    "fitness_expiring_soon": jobs.fitness_expiring_soon_job,
     "tenant_filter": jobs.tenant_filter_job,
     "eligible_exams": jobs.eligible_exams_job,
     "active_employment": jobs.active_employment_job,
