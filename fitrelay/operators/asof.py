@@ -52,6 +52,7 @@ def asof_for_single_targets(
     values: list[AsofValue],
     target_time: str = "target_time",
     salt_buckets: int = 16,
+    broadcast_targets: bool = False,
 ) -> DataFrame:
     """Best earlier value per key when ``targets`` holds at most one row per key.
 
@@ -62,8 +63,18 @@ def asof_for_single_targets(
     History rows are spread over ``salt_buckets`` sub-keys (a hash of their
     id) and each target is repeated once per sub-key, so a key holding a large
     share of the history is joined and pre-aggregated by many tasks; the
-    per-sub-key maxima are then combined per key.
+    per-sub-key maxima are then combined per key.  When the caller has
+    checked that ``targets`` is small (``broadcast_targets``), the targets are
+    broadcast instead: history is then joined where it is read, and only the
+    map-side-combined maxima are shuffled.
     """
+    if broadcast_targets:
+        hist = history.select(
+            F.col(key), F.col(time_col),
+            *[_candidate(v, time_col, id_col).alias(f"_c_{v.name}") for v in values])
+        joined = hist.join(F.broadcast(targets.select(key, target_time)), key, "inner").where(
+            F.col(time_col) < F.col(target_time))
+        return joined.groupBy(key).agg(*[F.max(f"_c_{v.name}").alias(v.name) for v in values])
     hist = history.select(
         F.col(key), F.col(time_col), F.col(id_col),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(salt_buckets)).alias("_salt"),

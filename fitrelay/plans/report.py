@@ -137,19 +137,23 @@ def bridge_join(t: SourceTables) -> DataFrame:
     return duties.join(duty_risk_lists(t), "duty_id", "left").select("duty_id", "risk_factors")
 
 
-def exam_test_lists(t: SourceTables, exam_ids: DataFrame | None = None) -> DataFrame:
+def exam_test_lists(t: SourceTables, exam_ids: DataFrame | None = None,
+                    broadcast_ids: bool = False) -> DataFrame:
     """Per exam with remaining tests: the list of tests actually done.
 
     Deleted details and basic-visit tests are ignored.  When ``exam_ids`` (a
     one-column ``examination_id`` frame) is given, only those exams are
     aggregated; the semi join lets the largest table be cut down before its
-    shuffle (and adaptive execution can broadcast the id list).
+    shuffle.  With ``broadcast_ids`` (the caller checked the id list is
+    small) the semi join happens where the details are read, so even an exam
+    holding a large share of all details is spread over many tasks.
     """
     details = t.examination_details.where(
         F.col("deleted_at").isNull() & ~F.col("test_id").isin(*BASIC_VISIT_TEST_IDS)
     ).select("examination_id", "test_id")
     if exam_ids is not None:
-        details = details.join(exam_ids, "examination_id", "left_semi")
+        ids = F.broadcast(exam_ids) if broadcast_ids else exam_ids
+        details = details.join(ids, "examination_id", "left_semi")
     tests = t.bounded_broadcast("tests", t.tests.select(
         F.col("id").alias("test_id"), "description", fold("description").alias("label_fold")))
     return distinct_list_agg(details.join(tests, "test_id", "inner"), ["examination_id"],
@@ -276,6 +280,18 @@ def exam_backfill(t: SourceTables) -> DataFrame:
     return joined.select(*cols)
 
 
+# Largest number of chosen exams (one per employee) whose keys are broadcast.
+BROADCAST_MAX_TARGETS = 2_000_000
+
+
+def _fits_broadcast(checkpointed: DataFrame) -> bool:
+    """Whether a checkpointed per-employee frame is small enough to broadcast its keys.
+
+    Counting a checkpointed frame re-reads its stored rows only.
+    """
+    return checkpointed.count() <= BROADCAST_MAX_TARGETS
+
+
 def _apply_backfill(chosen: DataFrame, found: DataFrame, join_cols: list[str]) -> DataFrame:
     """Replace missing dates of ``chosen`` with the found (t, id, v) structs."""
     found = found.select(*join_cols, *[F.col(c).alias(f"_found_{c}") for c in BACKFILLED_DATES])
@@ -308,7 +324,8 @@ def _report_columns(t: SourceTables, chosen: DataFrame) -> DataFrame:
                                F.col("company_id").alias("office_company"))
     companies = t.bounded_broadcast("companies", t.companies.select(
         F.col("id").alias("office_company"), "business_name"))
-    tests = exam_test_lists(t, chosen.select(F.col("id").alias("examination_id")))
+    tests = exam_test_lists(t, chosen.select(F.col("id").alias("examination_id")),
+                            broadcast_ids=_fits_broadcast(chosen))
 
     r = (chosen.join(patients, "patient_id", "inner")
          .join(duty_info, "duty_id", "left")
@@ -353,8 +370,10 @@ def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
     chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
     found = asof_for_single_targets(
-        backfill_history(t), targets, "patient_id", "start_date", "id", _backfill_values())
-    return _apply_backfill(chosen, found, ["patient_id"])
+        backfill_history(t), targets, "patient_id", "start_date", "id", _backfill_values(),
+        broadcast_targets=_fits_broadcast(chosen))
+    # Read twice below (lookups and the test-list semi join): keep one copy.
+    return cut_lineage(_apply_backfill(chosen, found, ["patient_id"]))
 
 
 def report_order(last_name: str = "last_name", tiebreak: str = "patient_id") -> list[Column]:

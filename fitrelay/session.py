@@ -79,14 +79,16 @@ def fresh_subdir(base: str, prefix: str) -> str:
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+def cut_lineage(df, name: str = "lineage"):
+    """Write ``df`` as a table in the shared folder and continue from the written copy.
 
-    Use when one result feeds several branches of a job, so that it is
-    computed once, every branch sees exactly the same rows, and the result
-    survives the loss of the executors that computed it.
+    Use when one result feeds several branches of a job: it is computed once,
+    every branch reads exactly the same rows, and the copy survives the loss
+    of the executors that computed it.  (An RDD checkpoint would compute the
+    plan twice - once for the action, once for the write.)  Each call writes a
+    new folder below ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark, make_fallback=True))
-    return df.checkpoint(eager=True)
+    path = fresh_subdir(shared_dir(spark, make_fallback=True), name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,9 @@ from fitrelay.schemas import RECEIVER_RESPONSES_SCHEMA, REPORT_TABLES, SOURCE_SC
 # Largest catalogue (in rows) that is broadcast to every task of a join.
 BROADCAST_MAX_ROWS = 200_000
 
+# Lookup tables whose size does not grow with the data.
+CATALOGUE_TABLES = ["companies", "users", "tests", "risks"]
+
 
 class MissingColumnError(ValueError):
     """A declared column is absent from a source table."""
@@ -105,9 +108,15 @@ class SourceTables:
         return self._cache[table]
 
     def row_count(self, table: str) -> int:
-        """Rows of a table (counted once per instance; Parquet answers from footers)."""
+        """Rows of a table, counted once per instance.
+
+        The first request counts every catalogue table in one job (Parquet
+        answers from file footers), since they are usually checked together.
+        """
         if table not in self._counts:
-            self._counts[table] = self[table].count()
+            names = sorted({table, *CATALOGUE_TABLES} - set(self._counts))
+            counted = source_row_counts(self, names).collect()
+            self._counts.update({r.table_name: r.rows for r in counted})
         return self._counts[table]
 
     def bounded_broadcast(self, table: str, df: DataFrame,
