@@ -311,8 +311,14 @@ def _apply_backfill(chosen: DataFrame, found: DataFrame, join_cols: list[str]) -
 # Report
 # --------------------------------------------------------------------------
 
-def _report_columns(t: SourceTables, chosen: DataFrame) -> DataFrame:
-    """Attach lookups and lists to chosen exams and project the report columns."""
+def _report_columns(t: SourceTables, chosen: DataFrame, exam_ids: DataFrame | None = None,
+                    broadcast_ids: bool = False) -> DataFrame:
+    """Attach lookups and lists to chosen exams and project the report columns.
+
+    ``exam_ids`` (default: the ids of ``chosen``) limits which exams' test
+    lists are built; pass the ids of an already written frame so they are
+    not recomputed.
+    """
     patients = t.patients.select(F.col("id").alias("patient_id"), "surname", "name", "fiscal_code")
     duties = t.duties.select(F.col("id").alias("duty_id"), F.col("description").alias("duty_label"),
                              "base_periodicity")
@@ -324,8 +330,9 @@ def _report_columns(t: SourceTables, chosen: DataFrame) -> DataFrame:
                                F.col("company_id").alias("office_company"))
     companies = t.bounded_broadcast("companies", t.companies.select(
         F.col("id").alias("office_company"), "business_name"))
-    tests = exam_test_lists(t, chosen.select(F.col("id").alias("examination_id")),
-                            broadcast_ids=_fits_broadcast(chosen))
+    if exam_ids is None:
+        exam_ids = chosen.select(F.col("id").alias("examination_id"))
+    tests = exam_test_lists(t, exam_ids, broadcast_ids=broadcast_ids)
 
     r = (chosen.join(patients, "patient_id", "inner")
          .join(duty_info, "duty_id", "left")
@@ -360,20 +367,26 @@ def _report_columns(t: SourceTables, chosen: DataFrame) -> DataFrame:
     )
 
 
-def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
-    """Latest eligible exam per active employee of the company, dates backfilled.
-
-    Backfill sources are recorded in ``<date>_source`` columns.
-    """
+def _chosen_and_filled(t: SourceTables, company_id) -> tuple[DataFrame, DataFrame, bool]:
+    """(written chosen exams, backfilled chosen exams, whether their keys fit a broadcast)."""
     chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
-    # One row per active employee, read by the backfill and by the lookups.
+    # One row per active employee, read by the backfill, its result and the
+    # test lists: written once.
     chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
+    fits = _fits_broadcast(chosen)
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
     found = asof_for_single_targets(
         backfill_history(t), targets, "patient_id", "start_date", "id", _backfill_values(),
-        broadcast_targets=_fits_broadcast(chosen))
-    # Read twice below (lookups and the test-list semi join): keep one copy.
-    return cut_lineage(_apply_backfill(chosen, found, ["patient_id"]))
+        broadcast_targets=fits)
+    return chosen, _apply_backfill(chosen, found, ["patient_id"]), fits
+
+
+def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """Latest eligible exam per active employee of the company, dates backfilled.
+
+    Backfill sources are recorded in ``<date>_source`` columns.
+    """
+    return _chosen_and_filled(t, company_id)[1]
 
 
 def report_order(last_name: str = "last_name", tiebreak: str = "patient_id") -> list[Column]:
@@ -386,7 +399,8 @@ def fitness_report(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
 
     Columns: patient_id, position, then the twenty report columns.
     """
-    body = _report_columns(t, chosen_exams(t, company_id))
+    chosen, filled, fits = _chosen_and_filled(t, company_id)
+    body = _report_columns(t, filled, chosen.select(F.col("id").alias("examination_id")), fits)
     with_pos = add_positions(body, report_order())
     return with_pos.select("patient_id", "position", *[n for n, _ in REPORT_COLUMNS])
 
@@ -404,7 +418,8 @@ def fitness_report_all_tenants(t: SourceTables) -> DataFrame:
                                _backfill_values())
     found = found.withColumnRenamed("target_time", "start_date")
     filled = _apply_backfill(chosen, found, ["patient_id", "start_date"])
-    body = _report_columns(t, filled)
+    body = _report_columns(t, filled, chosen.select(F.col("id").alias("examination_id")),
+                           _fits_broadcast(chosen))
     with_pos = add_positions(body, [F.col("company_id"), fold("last_name"), F.col("patient_id")])
     # Rank within the company: subtract the company's first global position.
     first = with_pos.groupBy("company_id").agg(F.min("position").alias("_first"))
