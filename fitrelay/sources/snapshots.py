@@ -13,9 +13,11 @@ import logging
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fitrelay.plans.payload import with_fingerprint
 from fitrelay.schemas import SNAPSHOT_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,18 @@ log = logging.getLogger(__name__)
 _VERSION_RE = re.compile(r"^[A-Za-z0-9._-]+$")
 
 
+def _text_to(c: Column, data_type: T.DataType) -> Column:
+    """Cast document text to a report column type; unreadable values become NULL."""
+    if isinstance(data_type, T.StringType):
+        return c
+    if isinstance(data_type, T.DateType):
+        return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    if isinstance(data_type, T.TimestampNTZType):
+        text = F.regexp_replace(F.regexp_replace(c, "Z$", ""), "T", " ")
+        return text.try_cast("timestamp_ntz")
+    return c.try_cast(data_type)
+
+
 class SnapshotExistsError(FileExistsError):
     """The snapshot version is already stored."""
 
@@ -81,6 +95,25 @@ class SnapshotStore:
             raise
         return path
 
+    def import_document(self, path: str, version: str) -> str:
+        """Store snapshot documents ``{"version": ..., "rows": [...]}`` as a new version.
+
+        Rows are read with the report's column names; dates and times given
+        as text are cast, fields a document lacks are NULL, and every row is
+        fingerprinted again with this library's fingerprint so that later
+        change detection compares like with like.  Returns the version path.
+        """
+        row_type = T.StructType([T.StructField(f.name, T.StringType())
+                                 for f in SNAPSHOT_SCHEMA.fields])
+        doc_schema = T.StructType([T.StructField("version", T.StringType()),
+                                   T.StructField("rows", T.ArrayType(row_type))])
+        docs = self.spark.read.option("multiLine", True).schema(doc_schema).json(path)
+        rows = docs.select(F.inline("rows"))
+        typed = rows.select(*[
+            _text_to(F.col(f.name), f.dataType).alias(f.name)
+            for f in SNAPSHOT_SCHEMA.fields if f.name != "_hash"])
+        return self.write(with_fingerprint(typed), version)
+
     def read_tagged(self, version: str | None) -> DataFrame:
         """The rows of ``version`` with a leading ``version`` column."""
         return self.read(version).select(F.lit(version).cast("string").alias("version"), "*")

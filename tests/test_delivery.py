@@ -145,3 +145,22 @@ def test_snapshot_versions_are_immutable(spark, scratch):
     assert store.read("v1").count() == 1
     assert store.read("missing").count() == 0
     assert store.read(None).count() == 0
+
+
+def test_import_snapshot_document(spark, scratch):
+    # A made-up snapshot document in the {version, rows} form, with text dates.
+    doc = {"version": "2026-01-01T04:00:00.000Z", "rows": [
+        {"last_name": "Doe", "first_name": "Jo", "fiscal_code": "K1", "base_periodicity": 12,
+         "last_visit_date": "2024-07-01T10:00:00.000Z", "expiration_date": "2025-07-01",
+         "office_location": "Main", "_hash": "not-ours"},
+        {"last_name": "Roe", "fiscal_code": None, "expiration_date": "0000-00-00"}]}
+    with open(f"{scratch}/doc.json", "w", encoding="utf-8") as fh:
+        json.dump(doc, fh)
+    store = SnapshotStore(spark, f"{scratch}/store")
+    store.import_document(f"{scratch}/doc.json", "imported")
+    rows = sorted(store.read("imported").collect(), key=lambda r: r.last_name)
+    assert [r.fiscal_code for r in rows] == ["K1", None]
+    assert rows[0].base_periodicity == 12 and rows[0].expiration_date == dt.date(2025, 7, 1)
+    assert rows[0].last_visit_date == dt.datetime(2024, 7, 1, 10, 0)
+    assert rows[1].expiration_date is None
+    assert all(len(r._hash) == 40 and r._hash != "not-ours" for r in rows)
