@@ -98,3 +98,26 @@ def test_positions_are_dense_and_ordered(spark):
     got = sorted((r.position, r.name, r.id) for r in out)
     expected = [(p + 1, n, i) for p, (n, i) in enumerate(sorted((n, i) for i, n in rows))]
     assert got == expected
+
+
+def test_asof_plans_agree_on_random_shapes(spark):
+    # Many small random histories with one target per key: both plans and
+    # the brute-force search must give the same answer.
+    for seed in range(3):
+        rng = random.Random(100 + seed)
+        history = _history(rng, rng.randint(20, 120))
+        hist = spark.createDataFrame(history, "id long, k long, t timestamp_ntz, v string")
+        base = dt.datetime(2020, 1, 1)
+        targets = [(k, base + dt.timedelta(days=rng.randint(0, 7), hours=rng.choice([0, 9, 23])))
+                   for k in (1, 2, 3, 4)]
+        tgt = spark.createDataFrame(targets, "k long, target_time timestamp_ntz")
+        value = AsofValue("v", F.col("v"), F.col("v").isNotNull() & (F.col("v") != "0000-00-00"))
+        single = {r.k: r.v for r in
+                  asof_for_single_targets(hist, tgt, "k", "t", "id", [value]).collect()}
+        broadcast = {r.k: r.v for r in asof_for_single_targets(
+            hist, tgt, "k", "t", "id", [value], broadcast_targets=True).collect()}
+        general = {r.k: r.v for r in asof_latest_before(hist, tgt, "k", "t", "id", [value]).collect()}
+        for k, t in targets:
+            expected = _brute(history, k, t)
+            for got in (single.get(k), broadcast.get(k), general.get(k)):
+                assert (None if got is None else (got.t, got.id, got.v)) == expected
