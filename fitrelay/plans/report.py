@@ -245,9 +245,25 @@ def active_employment(t: SourceTables) -> DataFrame:
 # Backfill
 # --------------------------------------------------------------------------
 
-def backfill_history(t: SourceTables) -> DataFrame:
-    """Attended exams of every company and state, with their patient."""
+# Largest number of contracts whose (contract, patient) pairs are broadcast.
+BROADCAST_MAX_CONTRACTS = 4_000_000
+
+
+def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> DataFrame:
+    """Attended exams of every company and state, with their patient.
+
+    With ``patients`` (a checked-small frame of ``patient_id``), only those
+    patients' contracts are kept; when their counted number allows, they are
+    broadcast, so the exams are matched where they are read and the
+    examinations table is never shuffled.
+    """
     contracts = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id")
+    if patients is not None:
+        contracts = cut_lineage(
+            contracts.join(F.broadcast(patients.select("patient_id")), "patient_id", "left_semi"),
+            "contracts")
+        if contracts.count() <= BROADCAST_MAX_CONTRACTS:
+            contracts = F.broadcast(contracts)
     exams = t.examinations.where(F.col("no_show") == 0).select(
         "id", "assumption_id", "start_date", *BACKFILLED_DATES)
     return exams.join(contracts, "assumption_id", "inner")
@@ -375,8 +391,9 @@ def _chosen_and_filled(t: SourceTables, company_id) -> tuple[DataFrame, DataFram
     chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     fits = _fits_broadcast(chosen)
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
+    history = backfill_history(t, chosen if fits else None)
     found = asof_for_single_targets(
-        backfill_history(t), targets, "patient_id", "start_date", "id", _backfill_values(),
+        history, targets, "patient_id", "start_date", "id", _backfill_values(),
         broadcast_targets=fits)
     return chosen, _apply_backfill(chosen, found, ["patient_id"]), fits
 

@@ -40,3 +40,13 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     details = _scans(_plan(rp.exam_test_lists(t)), "examination_details")
     assert details and all("json" not in s.split("ReadSchema")[1] for s in details)
     assert any("IsNull(deleted_at)" in s for s in details)
+
+
+def test_backfill_never_shuffles_examinations_for_a_small_target_set(spark, sf_small):
+    t = SourceTables(spark, sf_small)
+    df = rp.chosen_exams(t)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert _scans(plan, "examinations")
+    assert "hashpartitioning(assumption_id" not in plan
+    assert "hashpartitioning(id" not in plan
