@@ -70,12 +70,10 @@ def tenant_offices(offices: DataFrame, company_id) -> DataFrame:
         F.col("id").alias("office_id"), "company_id", "name")
 
 
-def eligibility(exams_alias: str | None = None) -> Column:
+def eligibility() -> Column:
     """Not deleted, attended, with a non-empty result, and released."""
-    def c(name: str) -> Column:
-        return F.col(f"{exams_alias}.{name}" if exams_alias else name)
-    return (c("deleted_at").isNull() & (c("no_show") == 0) & c("result").isNotNull()
-            & (c("result") != "") & c("release_date").isNotNull())
+    return (F.col("deleted_at").isNull() & (F.col("no_show") == 0) & F.col("result").isNotNull()
+            & (F.col("result") != "") & F.col("release_date").isNotNull())
 
 
 def eligible_exams(exams: DataFrame) -> DataFrame:

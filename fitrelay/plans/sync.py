@@ -158,6 +158,8 @@ def run_sync(
                           success=status in ("success", "no_changes", "dry_run"),
                           export_path=csv_path, **kw)
 
+    log.info("run %s: %d report rows, %d pending, %d to send", execution_id, total_rows,
+             changed, count)
     if count == 0:
         out = result("no_changes", current_version=stored_version)
         if not config.dry_run:
@@ -229,6 +231,8 @@ def run_sync(
     if before_commit is not None:
         before_commit()
     status = "partial_failure" if failed else "success"
+    log.info("run %s: %d acknowledged, %d failed keys, committing version %s", execution_id,
+             acked_count, len(failed), version)
     history.append(RunRecord(config.sync_key, execution_id, version, run_time, status,
                              total_rows, changed, count, status_code, failed))
     return result(status, failed_keys=failed, acknowledged=acked_count,
