@@ -207,7 +207,6 @@ def run_sync(
                  .unionByName(unacked_keys.select(F.col("fiscal_code").alias("tax_id_code")))
                  .distinct())
     failed = _sorted_keys([r.tax_id_code for r in failed_df.collect()])
-    acked_count = acked.count()
 
     carried = ch.snapshot_carryover(previous, hashed, sent)
     next_rows = ch.snapshot_merge(carried, acked.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]))
@@ -226,7 +225,11 @@ def run_sync(
          .when(valid & (F.col("_bad") == 1), F.lit("rejected"))
          .otherwise(F.lit("unanswered"))).alias("outcome"),
         F.lit(run_time).cast("timestamp").alias("run_at"))
-    append_table(audit, f"{root}/delivery_audit")
+    # The acknowledged-row count is observed while the audit is appended.
+    seen = Observation(f"audit-{execution_id}")
+    append_table(audit.observe(seen, F.count_if(F.col("outcome") == "acked").alias("acked")),
+                 f"{root}/delivery_audit")
+    acked_count = seen.get["acked"]
 
     if before_commit is not None:
         before_commit()
