@@ -546,8 +546,9 @@ def collapse_per_entity(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataF
 
     Counting each side per key and multiplying avoids ever producing them.
     """
-    chosen = latest_valid_exam(t, company_id).join(
-        t.assumptions.select(F.col("id").alias("assumption_id"), "duty_id"), "assumption_id")
+    # Read twice (the join and the detail semi join): written once.
+    chosen = cut_lineage(latest_valid_exam(t, company_id).join(
+        t.assumptions.select(F.col("id").alias("assumption_id"), "duty_id"), "assumption_id"))
     risks = t.duty_has_risk.groupBy("duty_id").agg(F.count(F.lit(1)).alias("_r"))
     tests = (t.examination_details.where(F.col("deleted_at").isNull())
              .join(chosen.select("examination_id"), "examination_id", "left_semi")
