@@ -208,10 +208,12 @@ def run_sync(
                  .distinct())
     failed = _sorted_keys([r.tax_id_code for r in failed_df.collect()])
 
-    carried = ch.snapshot_carryover(previous, hashed, sent)
-    next_rows = ch.snapshot_merge(carried, acked.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]))
+    # The next snapshot is the compared version's delivered rows plus the newly
+    # acknowledged fingerprints (sent rows were pending, so none of them is
+    # already delivered); it is stored as a delta on that version.
+    added = acked.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).dropDuplicates(["_hash"])
     version = new_version_name(execution_id, run_time)
-    store.write(next_rows, version)
+    store.write_next(compared_to, added, version)
 
     per_key = acks.groupBy("batch_id", "tax_id_code").agg(
         F.max(F.col("succeeded").cast("int")).alias("_ok"),

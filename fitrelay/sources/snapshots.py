@@ -47,12 +47,33 @@ def new_version_name(execution_id: str, when: dt.datetime | None = None) -> str:
     return f"{when.strftime('%Y%m%dT%H%M%S%fZ')}-{execution_id}"
 
 
-class SnapshotStore:
-    """Immutable snapshot versions below ``root``."""
+PARENT_SCHEMA = "parent string, depth int"
+
+# Longest chain of delta versions before a version is stored in full again.
+MAX_CHAIN = 32
+
+
+def _delivered(rows: DataFrame) -> DataFrame:
+    """Rows with a non-empty fingerprint: the part of a snapshot that carries over."""
+    return rows.where(F.col("_hash").isNotNull() & (F.col("_hash") != ""))
 
-    def __init__(self, spark: SparkSession, root: str):
+
+class SnapshotStore:
+    """Immutable snapshot versions below ``root``.
+
+    A version is stored either in full (``<version>/rows``) or as a delta on
+    a parent version (``<version>/rows`` holds only the added rows and
+    ``<version>/parent`` names the parent).  A delta version reads as the
+    parent's delivered rows (non-empty fingerprint) plus its own rows, which
+    is exactly what a sync commit produces: a delivered fingerprint is never
+    pending again, so each commit only adds newly acknowledged rows.  Chains
+    longer than ``max_chain`` are cut by storing the version in full.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_chain: int = MAX_CHAIN):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_chain = max_chain
 
     def path(self, version: str) -> str:
         if not _VERSION_RE.match(version):
@@ -62,39 +83,75 @@ class SnapshotStore:
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
-    def read(self, version: str | None) -> DataFrame:
-        """The rows of ``version``; an empty snapshot when it is NULL or absent."""
-        if version is None:
-            return self.empty()
+    def _try_read(self, path: str, schema) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.path(version))
-            df.schema  # resolve the path now so a missing folder is caught here
+            df = self.spark.read.schema(schema).parquet(path)
+            df.schema
             return df
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                log.warning("snapshot version %s not found; treating it as empty", version)
-                return self.empty()
+                return None
             raise
 
-    def exists(self, version: str) -> bool:
-        try:
-            self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.path(version)).schema
-            return True
-        except AnalysisException:
+    def _parent(self, version: str) -> tuple[str | None, int]:
+        """(parent version, chain depth) of a stored version; (None, 0) when full."""
+        meta = self._try_read(f"{self.path(version)}/parent", PARENT_SCHEMA)
+        if meta is None:
+            return None, 0
+        row = meta.first()
+        return (row.parent, row.depth) if row else (None, 0)
+
+    def exists(self, version: str | None) -> bool:
+        if version is None:
             return False
+        return self._try_read(f"{self.path(version)}/rows", SNAPSHOT_SCHEMA) is not None
 
-    def write(self, rows: DataFrame, version: str) -> str:
-        """Store ``rows`` as a new version; fails if the version exists."""
+    def read(self, version: str | None) -> DataFrame:
+        """The rows of ``version``; an empty snapshot when it is NULL or absent."""
+        if version is None:
+            return self.empty()
+        own = self._try_read(f"{self.path(version)}/rows", SNAPSHOT_SCHEMA)
+        if own is None:
+            log.warning("snapshot version %s not found; treating it as empty", version)
+            return self.empty()
+        parent, _ = self._parent(version)
+        if parent is None:
+            return own
+        return _delivered(self.read(parent)).unionByName(own)
+
+    def _write_rows(self, rows: DataFrame, version: str) -> str:
         path = self.path(version)
         try:
             rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]) \
-                .write.mode("errorifexists").parquet(path)
+                .write.mode("errorifexists").parquet(f"{path}/rows")
         except AnalysisException as err:
             if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
                 raise SnapshotExistsError(f"snapshot version {version!r} already exists") from err
             raise
         return path
 
+    def write(self, rows: DataFrame, version: str) -> str:
+        """Store ``rows`` in full as a new version; fails if the version exists."""
+        return self._write_rows(rows, version)
+
+    def write_next(self, parent: str | None, added: DataFrame, version: str) -> str:
+        """Store ``parent``'s delivered rows plus ``added`` as a new version.
+
+        Written as a delta on ``parent`` unless the parent is missing or its
+        chain is already ``max_chain`` long, in which case the whole content
+        is written.  ``added`` must not repeat fingerprints the parent holds.
+        """
+        if parent is not None and self.exists(parent):
+            _, depth = self._parent(parent)
+            if depth + 1 < self.max_chain:
+                path = self._write_rows(added, version)
+                self.spark.createDataFrame([(parent, depth + 1)], PARENT_SCHEMA).coalesce(1) \
+                    .write.mode("errorifexists").parquet(f"{path}/parent")
+                return path
+            return self._write_rows(_delivered(self.read(parent)).unionByName(
+                added.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])), version)
+        return self._write_rows(added, version)
+
     def import_document(self, path: str, version: str) -> str:
         """Store snapshot documents ``{"version": ..., "rows": [...]}`` as a new version.
 

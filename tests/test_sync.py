@@ -189,3 +189,24 @@ def test_unlimited_run_uses_bounded_batches(spark, scratch):
         [f"{scratch}/runs/{d}/requests" for d in os.listdir(f"{scratch}/runs")][0])
     assert sorted(r.employee_count for r in requests.collect()) == [15, 20, 20]
     assert requests.select(F.max("employee_count")).first()[0] <= 20
+
+
+def test_snapshot_versions_are_deltas_and_chains_are_cut(spark, scratch):
+    keys = [f"K{i:02d}" for i in range(7)]
+    cfg = config(scratch, max_rows=2)
+    runs = incremental_sync(spark, report(spark, keys), cfg, "chain")
+    assert [r[2] for r in runs] == [2, 2, 2, 1, 0]
+    versions = []
+    for name in sorted(os.listdir(f"{scratch}/snapshots")):
+        versions.append(name)
+    store = SnapshotStore(spark, scratch, max_chain=32)
+    stored = {v: spark.read.parquet(f"{scratch}/snapshots/{v}/rows").count() for v in versions}
+    assert sorted(stored.values()) == [1, 2, 2, 2]
+    latest = state(spark, scratch)["current_version"]
+    assert snapshot_keys(spark, scratch, latest) == keys
+    short = SnapshotStore(spark, scratch, max_chain=2)
+    full = short.read(latest)
+    short.write_next(latest, full.limit(0), "compacted")
+    assert spark.read.parquet(f"{scratch}/snapshots/compacted/rows").count() == 7
+    assert sorted(r.fiscal_code for r in short.read("compacted").collect()) == keys
+    assert store.read(latest).count() == 7
