@@ -47,7 +47,7 @@ def new_version_name(execution_id: str, when: dt.datetime | None = None) -> str:
     return f"{when.strftime('%Y%m%dT%H%M%S%fZ')}-{execution_id}"
 
 
-PARENT_SCHEMA = "parent string, depth int"
+PARENT_SCHEMA = "parent string, depth int, ancestors array<string>"
 
 # Longest chain of delta versions before a version is stored in full again.
 MAX_CHAIN = 32
@@ -93,13 +93,13 @@ class SnapshotStore:
                 return None
             raise
 
-    def _parent(self, version: str) -> tuple[str | None, int]:
-        """(parent version, chain depth) of a stored version; (None, 0) when full."""
+    def _parent(self, version: str) -> tuple[str | None, list[str]]:
+        """(parent version, all ancestors nearest first) of a stored version."""
         meta = self._try_read(f"{self.path(version)}/parent", PARENT_SCHEMA)
         if meta is None:
-            return None, 0
+            return None, []
         row = meta.first()
-        return (row.parent, row.depth) if row else (None, 0)
+        return (row.parent, list(row.ancestors)) if row else (None, [])
 
     def exists(self, version: str | None) -> bool:
         if version is None:
@@ -107,17 +107,23 @@ class SnapshotStore:
         return self._try_read(f"{self.path(version)}/rows", SNAPSHOT_SCHEMA) is not None
 
     def read(self, version: str | None) -> DataFrame:
-        """The rows of ``version``; an empty snapshot when it is NULL or absent."""
+        """The rows of ``version``; an empty snapshot when it is NULL or absent.
+
+        A delta version reads as its own rows plus the delivered rows of all
+        its ancestors, in one scan over their folders.
+        """
         if version is None:
             return self.empty()
         own = self._try_read(f"{self.path(version)}/rows", SNAPSHOT_SCHEMA)
         if own is None:
             log.warning("snapshot version %s not found; treating it as empty", version)
             return self.empty()
-        parent, _ = self._parent(version)
-        if parent is None:
+        _, ancestors = self._parent(version)
+        if not ancestors:
             return own
-        return _delivered(self.read(parent)).unionByName(own)
+        older = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(
+            *[f"{self.path(v)}/rows" for v in ancestors])
+        return _delivered(older).unionByName(own)
 
     def _write_rows(self, rows: DataFrame, version: str) -> str:
         path = self.path(version)
@@ -142,11 +148,12 @@ class SnapshotStore:
         is written.  ``added`` must not repeat fingerprints the parent holds.
         """
         if parent is not None and self.exists(parent):
-            _, depth = self._parent(parent)
-            if depth + 1 < self.max_chain:
+            _, ancestors = self._parent(parent)
+            chain = [parent] + ancestors
+            if len(chain) < self.max_chain:
                 path = self._write_rows(added, version)
-                self.spark.createDataFrame([(parent, depth + 1)], PARENT_SCHEMA).coalesce(1) \
-                    .write.mode("errorifexists").parquet(f"{path}/parent")
+                self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA) \
+                    .coalesce(1).write.mode("errorifexists").parquet(f"{path}/parent")
                 return path
             return self._write_rows(_delivered(self.read(parent)).unionByName(
                 added.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])), version)
