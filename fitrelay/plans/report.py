@@ -257,9 +257,9 @@ def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> Data
     """
     contracts = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id")
     if patients is not None:
-        contracts = cut_lineage(
-            contracts.join(F.broadcast(patients.select("patient_id")), "patient_id", "left_semi"),
-            "contracts")
+        contracts = contracts.join(
+            F.broadcast(patients.select("patient_id")), "patient_id", "left_semi")
+        # Two narrow columns re-scanned for the broadcast: cheaper than a written copy.
         if contracts.count() <= BROADCAST_MAX_CONTRACTS:
             contracts = F.broadcast(contracts)
     exams = t.examinations.where(F.col("no_show") == 0).select(
