@@ -7,7 +7,7 @@ the partition (from ``monotonically_increasing_id``), per-partition counts
 give each partition's starting position, and a broadcast of those few counts
 (one row per partition) turns local offsets into global positions.
 
-The tagged rows are checkpointed once before the counts are taken, so the
+The tagged rows are written once (a lineage cut) before the counts are taken, so the
 counts and the rows come from one materialised range partitioning (two
 separate range exchanges could sample different bounds).  The order columns
 must form a unique key (end them with an id) so positions are deterministic.
@@ -15,7 +15,7 @@ must form a unique key (end them with an id) so positions are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitrelay.session import cut_lineage
@@ -34,13 +34,15 @@ def add_positions(df: DataFrame, order: list[Column], name: str = "position") ->
         F.shiftright(mid, _LOCAL_BITS).alias("_part"),
         (mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))).alias("_local"),
     ))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded, tiny input for this ordered window.
-    starts = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_start"))
-    out = tagged.join(F.broadcast(starts), "_part", "inner")
+    # One count per partition (bounded by the partition count, not the data):
+    # prefix sums over them give each partition's first position.
+    counts = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for part, n in counts:
+        starts.append((part, total))
+        total += n
+    starts_df = tagged.sparkSession.createDataFrame(starts, "_part long, _start long")
+    out = tagged.join(F.broadcast(starts_df), "_part", "inner")
     return out.select(
         *df.columns, (F.col("_start") + F.col("_local") + 1).cast("int").alias(name))
