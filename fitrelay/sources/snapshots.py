@@ -136,9 +136,15 @@ class SnapshotStore:
             raise
         return path
 
+    def _write_pointer(self, path: str, parent: str | None, chain: list[str]) -> None:
+        self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA).coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{path}/parent")
+
     def write(self, rows: DataFrame, version: str) -> str:
         """Store ``rows`` in full as a new version; fails if the version exists."""
-        return self._write_rows(rows, version)
+        path = self._write_rows(rows, version)
+        self._write_pointer(path, None, [])
+        return path
 
     def write_next(self, parent: str | None, added: DataFrame, version: str) -> str:
         """Store ``parent``'s delivered rows plus ``added`` as a new version.
@@ -152,12 +158,11 @@ class SnapshotStore:
             chain = [parent] + ancestors
             if len(chain) < self.max_chain:
                 path = self._write_rows(added, version)
-                self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA) \
-                    .coalesce(1).write.mode("errorifexists").parquet(f"{path}/parent")
+                self._write_pointer(path, parent, chain)
                 return path
-            return self._write_rows(_delivered(self.read(parent)).unionByName(
+            return self.write(_delivered(self.read(parent)).unionByName(
                 added.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])), version)
-        return self._write_rows(added, version)
+        return self.write(added, version)
 
     def import_document(self, path: str, version: str) -> str:
         """Store snapshot documents ``{"version": ..., "rows": [...]}`` as a new version.
