@@ -99,4 +99,4 @@ def site_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text of each web page without the lines that its host repeats on many pages."""
     pages = _read(spark, source_dir, "pages").select(
         "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return drop_site_lines(pages, "host")
+    return drop_site_lines(cut_lineage(pages, "page_text"), "host")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -14,34 +16,65 @@ from tokenizers import Tokenizer
 from fitrelay.llm.texts import map_texts
 from fitrelay.session import cut_lineage
 
-REMEMBERED_WORDS = 400_000
+# Results a worker remembers of each kind.
+REMEMBERED_WORDS = 800_000
+# Letters whose lower case is one composed letter, then ASCII punctuation other than apostrophes.
+_LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
+# Byte-level tokenizers write the bytes without a visible character, in order, as U+0100 and up.
+_BYTE_CHARACTERS = {byte: 256 + at for at, byte in enumerate(
+    [*range(0, 33), *range(127, 161), 173])}
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Remembered(dict):
+    """Results of a function by argument."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
 
 
 class WordIds:
     """Token ids of texts, remembering each word's ids.
 
-    For tokenizers that never merge across white space and drop it, a text's ids
-    are those of its words in a row.
+    For tokenizers with lower-casing, byte-level characters and no merges across
+    white space or between letters and punctuation: a text's ids are then those
+    of its parts in a row.  Words of Latin letters go straight to the merge table;
+    all others go through the tokenizer's own normalisation and splitting.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        known = self.words
-        new = list({word for words in split for word in words if word not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self.words = _Remembered(self.word)
+        self.letters = _Remembered(self.merge)
+        self.marks = _Remembered(self.ids)
+
+    def ids(self, text: str) -> bytes:
+        return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def merge(self, letters: str) -> bytes:
+        """Ids of one lower-case word of Latin letters."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return _bytes([token.id for token in self.tokenizer.model.tokenize(letters)])
+
+    def word(self, word: str) -> bytes:
+        parts = _LATIN_WORD.fullmatch(word)
+        return self.letters[parts[1].lower()] + self.marks[parts[2]] if parts else self.ids(word)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit numbers."""
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -61,10 +94,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [text or "" for text in batch.column("text").to_pylist()]
+        encode = word_ids(tokenizer_file).encode
         rows, pieces, starts, ids = [], [], [], []
-        for row, made in enumerate(word_ids(tokenizer_file).encode(texts)):
-            made += end
+        for row, text in enumerate(batch.column("text").to_pylist()):
+            made = encode(text or "") + end
             for piece, start in enumerate(range(0, len(made), 4 * capacity)):
                 rows.append(row)
                 pieces.append(piece)
