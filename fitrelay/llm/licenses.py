@@ -48,8 +48,10 @@ def find_notices(files: DataFrame, notices: dict[str, str], min_cosine: float) -
     other = max(numbers.values())
     squares = F.create_map(*[F.lit(x) for term in vocabulary for x in (term, numbers[term] ** 2)])
     add = lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, term: total + squares[term])
-    units = units.where(F.size("terms") > 0).withColumn(
-        "norm", F.sqrt(add(F.col("terms")) + (F.col("size") - F.size("terms")) * other ** 2))
+    # The cosine is at most the root of the shared part of the notice's own weight.
+    least = min_cosine ** 2 * min(sum(numbers[term] ** 2 for term in terms) for terms in known.values())
+    units = units.withColumn("shared", add(F.col("terms"))).where(F.col("shared") >= 0.999 * least).withColumn(
+        "norm", F.sqrt(F.col("shared") + (F.col("size") - F.size("terms")) * other ** 2))
     scores = []
     for name, terms in known.items():
         own = F.array_intersect("terms", F.array(*map(F.lit, sorted(terms))))
