@@ -1,103 +1,6 @@
 -- Active employees of company 189 whose fitness expired or expires within 60 days of the
 -- latest recorded visit date.
-WITH report AS (
-WITH tenant_exams AS (
-    SELECT e.*, a.patient_id, a.duty_id, a.duty_alias, a.office_id, a.end_date AS contract_end
-    FROM examinations e
-    JOIN assumptions a ON a.id = e.assumption_id
-    JOIN offices o ON o.id = a.office_id
-    WHERE o.company_id = 189
-      AND e.deleted_at IS NULL AND e.no_show = 0
-      AND e.result IS NOT NULL AND e.result <> '' AND e.release_date IS NOT NULL
-),
-chosen AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY start_date DESC, id DESC) AS rn
-        FROM tenant_exams
-    ) WHERE rn = 1 AND contract_end IS NULL
-),
-history AS (
-    SELECT e.id, e.start_date, a.patient_id, e.expiration_date, e.transmission_date, e.result_file_date
-    FROM examinations e JOIN assumptions a ON a.id = e.assumption_id
-    WHERE e.no_show = 0
-),
-filled AS (
-    SELECT c.*,
-        CASE WHEN c.expiration_date IS NULL OR c.expiration_date IN ('0000-00-00', '0000-00-00 00:00:00')
-             THEN (SELECT h.expiration_date FROM history h
-                   WHERE h.patient_id = c.patient_id AND h.start_date < c.start_date
-                     AND h.expiration_date IS NOT NULL
-                     AND h.expiration_date NOT IN ('0000-00-00', '0000-00-00 00:00:00')
-                   ORDER BY h.start_date DESC, h.id DESC LIMIT 1)
-             ELSE c.expiration_date END AS exp_text,
-        CASE WHEN c.transmission_date IS NULL OR c.transmission_date IN ('0000-00-00', '0000-00-00 00:00:00')
-             THEN (SELECT h.transmission_date FROM history h
-                   WHERE h.patient_id = c.patient_id AND h.start_date < c.start_date
-                     AND h.transmission_date IS NOT NULL
-                     AND h.transmission_date NOT IN ('0000-00-00', '0000-00-00 00:00:00')
-                   ORDER BY h.start_date DESC, h.id DESC LIMIT 1)
-             ELSE c.transmission_date END AS tx_text,
-        CASE WHEN c.result_file_date IS NULL OR c.result_file_date IN ('0000-00-00', '0000-00-00 00:00:00')
-             THEN (SELECT h.result_file_date FROM history h
-                   WHERE h.patient_id = c.patient_id AND h.start_date < c.start_date
-                     AND h.result_file_date IS NOT NULL
-                     AND h.result_file_date NOT IN ('0000-00-00', '0000-00-00 00:00:00')
-                   ORDER BY h.start_date DESC, h.id DESC LIMIT 1)
-             ELSE c.result_file_date END AS judgement_text
-    FROM chosen c
-),
-risk_lists AS (
-    SELECT duty_id, string_agg(label, ', ' ORDER BY folded) AS risk_factors
-    FROM (
-        SELECT dr.duty_id, rtrim(lower(strip_accents(r.description)), ' ') AS folded,
-               min(r.description) AS label
-        FROM duty_has_risk dr JOIN risks r ON r.id = dr.risk_id
-        GROUP BY 1, 2
-    ) GROUP BY duty_id
-),
-test_lists AS (
-    SELECT examination_id, string_agg(label, ', ' ORDER BY folded) AS integrative_tests
-    FROM (
-        SELECT ed.examination_id, rtrim(lower(strip_accents(t.description)), ' ') AS folded,
-               min(t.description) AS label
-        FROM examination_details ed JOIN tests t ON t.id = ed.test_id
-        WHERE ed.deleted_at IS NULL AND ed.test_id NOT BETWEEN 101 AND 109 AND ed.test_id <> 113
-        GROUP BY 1, 2
-    ) GROUP BY examination_id
-)
-SELECT
-    f.patient_id,
-    CAST(row_number() OVER (ORDER BY rtrim(lower(strip_accents(p.surname)), ' '), f.patient_id) AS INTEGER)
-        AS position,
-    p.surname AS last_name,
-    p.name AS first_name,
-    p.fiscal_code,
-    coalesce(f.duty_alias, d.description) AS mansione,
-    f.description AS tipologia,
-    d.base_periodicity,
-    CASE WHEN d.id IS NULL THEN NULL ELSE rl.risk_factors END AS risk_factors,
-    tl.integrative_tests,
-    f.result,
-    f.prescription_to_company AS prescriptions,
-    timezone('Europe/Rome', timezone('UTC', f.start_date)) AS last_visit_date,
-    CAST(try_strptime(f.exp_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS DATE) AS expiration_date,
-    CAST(NULL AS VARCHAR) AS immuno_judgement,
-    CAST(NULL AS VARCHAR) AS immuno_expiration,
-    u.name || ' ' || u.surname AS medico_competente,
-    CAST(try_strptime(f.tx_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS DATE) AS transmission_to_worker,
-    CAST(try_strptime(f.tx_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS DATE) AS transmission_to_employer,
-    f.judgement_text AS judgement_date,
-    c.business_name AS company_name,
-    o.name AS office_location
-FROM filled f
-JOIN patients p ON p.id = f.patient_id
-LEFT JOIN duties d ON d.id = f.duty_id
-LEFT JOIN risk_lists rl ON rl.duty_id = d.id
-LEFT JOIN test_lists tl ON tl.examination_id = f.id
-LEFT JOIN users u ON u.id = f.user_id
-LEFT JOIN offices o ON o.id = f.office_id
-LEFT JOIN companies c ON c.id = o.company_id
-),
+WITH report AS (FROM {fitness_report}),
 ref AS (SELECT CAST(max(start_date) AS DATE) AS as_of FROM examinations)
 SELECT r.patient_id, r.position, r.last_name, r.first_name, r.fiscal_code, r.expiration_date,
        CAST(datediff('day', ref.as_of, r.expiration_date) AS INTEGER) AS days_left,

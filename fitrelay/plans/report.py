@@ -275,14 +275,16 @@ def exam_backfill(t: SourceTables) -> DataFrame:
     """For every exam, each backfilled date: its own value or the latest earlier one.
 
     Returns examination_id, patient_id, and per date column the chosen text
-    plus ``<col>_source`` (the exam id that supplied a backfilled value).
+    plus ``<col>_source`` (the exam id that supplied a backfilled value).  An
+    exam whose contract is missing from the extract keeps its own dates.
     """
     contracts = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id")
     exams = t.examinations.select(
         F.col("id").alias("examination_id"), "assumption_id", "start_date", *BACKFILLED_DATES
-    ).join(contracts, "assumption_id", "inner")
+    ).join(contracts, "assumption_id", "left")
     found = asof_latest_before(
-        backfill_history(t), exams.select("patient_id", F.col("start_date").alias("target_time")),
+        backfill_history(t), exams.where("patient_id IS NOT NULL").select(
+            "patient_id", F.col("start_date").alias("target_time")),
         "patient_id", "start_date", "id", _backfill_values())
     joined = exams.join(found, (exams.patient_id == found.patient_id)
                         & (exams.start_date == found.target_time), "left")

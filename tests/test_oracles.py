@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-from importlib import resources
 
 import pytest
 
 from fitrelay import jobs
+from fitrelay.plans.statements import names, statement
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -46,8 +46,7 @@ JOBS = {
     "payload_mapping": jobs.payload_mapping_job,
 }
 
-SQL_DIR = resources.files("fitrelay.plans")
-STATEMENTS = sorted(p[:-4] for p in os.listdir(str(SQL_DIR)) if p.endswith(".sql"))
+STATEMENTS = names()
 
 
 def test_every_statement_has_a_job():
@@ -60,5 +59,4 @@ def test_job_matches_statement(spark, name, folder):
     sf_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(sf_dir):
         pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
-    sql = SQL_DIR.joinpath(f"{name}.sql").read_text()
-    assert_same(JOBS[name](spark, sf_dir), sf_dir, sql)
+    assert_same(JOBS[name](spark, sf_dir), sf_dir, statement(name))
