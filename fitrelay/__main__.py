@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     sync.add_argument("--company", type=int, default=189)
     sync.add_argument("--endpoint", required=True)
     sync.add_argument("--execution-id", default=None)
-    sync.add_argument("--max-rows", type=int, default=20, help="0 for no cap")
+    sync.add_argument("--max-rows", type=int, default=0, help="0 for no cap")
     sync.add_argument("--dry-run", action="store_true")
     sync.add_argument("--compare-version", default=None)
     sync.add_argument("--user-env", default="RECEIVER_USER")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # MySQL's zero date and zero datetime, stored as text by the source.
 ZERO_DATES = ["0000-00-00", "0000-00-00 00:00:00"]
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -79,11 +79,6 @@ def date_only(c: Column | str) -> Column:
     return F.date_format(text_to_date(c.cast("string")), "yyyy-MM-dd")
 
 
-def date_only_of_date(c: Column | str) -> Column:
-    """``yyyy-MM-dd`` text of a DATE column (NULL stays NULL)."""
-    return _col(c).cast("string")
-
-
 def utc_to_zone(c: Column | str, zone: str = "Europe/Rome") -> Column:
     """Wall time in ``zone`` of a UTC wall time, following daylight saving."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(c).cast("timestamp_ntz"))

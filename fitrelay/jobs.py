@@ -21,6 +21,7 @@ from fitrelay.operators import delivery as dl
 from fitrelay.operators.listagg import distinct_list_agg
 from fitrelay.plans import payload as pl
 from fitrelay.plans import report as rp
+from fitrelay.plans.failures import sync_failures
 from fitrelay.plans.sync import SyncConfig, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
 from fitrelay.session import fresh_subdir, shared_dir
@@ -304,7 +305,7 @@ def response_shape_check_job(spark: SparkSession, source_dir: str,
                              output_root: str | None = None) -> DataFrame:
     """Verdict per distinct answer; failed deliveries go to a quarantine table."""
     responses = read_receiver_responses(spark, source_dir)
-    checked = responses.dropDuplicates().withColumn(
+    checked = dl.accept_repeated_fields(responses).dropDuplicates().withColumn(
         "verdict", dl.response_verdict(F.col("status_code"), F.col("body")))
     root = work_root(spark, output_root, "response-check")
     append_table(checked.where(F.col("verdict") != "ok"), f"{root}/quarantine_responses")
@@ -315,8 +316,8 @@ def ack_stream_reconcile_job(spark: SparkSession, source_dir: str,
                              output_root: str | None = None) -> DataFrame:
     """Stream the receiver's answers and return per-key acknowledgement status."""
     root = work_root(spark, output_root, "ack-stream")
-    query = start_ack_stream(spark, source_dir, f"{root}/status", f"{root}/checkpoint",
-                             file_glob="receiver_responses.parquet")
+    query = start_ack_stream(spark, f"{source_dir}/receiver_responses.parquet",
+                             f"{root}/status", f"{root}/checkpoint")
     query.awaitTermination()
     return latest_status(spark, f"{root}/status")
 
@@ -351,3 +352,9 @@ def dry_run_preview_job(spark: SparkSession, source_dir: str,
             [], "method string, url string, authorization string, content_type string, "
                 "employee_count int, body string")
     return result.preview
+
+
+def sync_failure_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business keys whose latest deliveries all failed: how often, since when and how many rows they hold."""
+    return sync_failures(spark.read.parquet(f"{source_dir}/sync_deliveries.parquet"),
+                         spark.read.parquet(f"{source_dir}/sync_delivery_rows.parquet"))

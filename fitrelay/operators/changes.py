@@ -117,15 +117,6 @@ def snapshot_merge(carried: DataFrame, acknowledged: DataFrame) -> DataFrame:
     return carried.select(*cols).unionByName(new.select(*cols))
 
 
-def run_status(sent: int, dry_run: bool, failed: int) -> str:
-    """no_changes, else dry_run, else partial_failure when a key failed, else success."""
-    if sent == 0:
-        return "no_changes"
-    if dry_run:
-        return "dry_run"
-    return "partial_failure" if failed > 0 else "success"
-
-
 def run_summary(current: DataFrame, pending: DataFrame, sent: DataFrame, failed: DataFrame,
                 dry_run: bool = False) -> DataFrame:
     """One row of counts and the derived status, computed from the four inputs."""

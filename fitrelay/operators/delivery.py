@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import http.client
 import math
 import urllib.error
 import urllib.request
@@ -128,7 +129,9 @@ def send_requests(
 
     Runs inside executor tasks through ``mapInPandas``; ``parallelism`` bounds
     how many requests are in flight at once.  Credentials travel in the
-    closure, never in a column.  The result is lazy: write it once.
+    closure, never in a column.  A request without an answer (timeout, refused
+    or broken connection) is recorded with a NULL status and the error as its
+    body, so it does not affect the others.  The result is lazy: write it once.
     """
     headers = {"Content-Type": "application/json"}
     if authorization:
@@ -138,11 +141,14 @@ def send_requests(
         for pdf in batches:
             out = []
             for batch_id, exec_id, body in zip(pdf["batch_id"], pdf["execution_id"], pdf["body"]):
-                status, answer = transport(url, dict(headers), body)
-                out.append((batch_id, exec_id, dt.datetime.now(dt.timezone.utc), int(status),
-                            answer))
-            yield pd.DataFrame(out, columns=["batch_id", "execution_id", "received_at",
-                                             "status_code", "body"])
+                try:
+                    status, answer = transport(url, dict(headers), body)
+                except (OSError, http.client.HTTPException) as err:
+                    status, answer = None, f"{type(err).__name__}: {err}"
+                out.append((batch_id, exec_id, dt.datetime.now(dt.timezone.utc), status, answer))
+            answers = pd.DataFrame(out, columns=["batch_id", "execution_id", "received_at",
+                                                 "status_code", "body"])
+            yield answers.astype({"status_code": "Int32"})
 
     src = requests.select("batch_id", "execution_id", "body")
     if parallelism:
@@ -154,8 +160,22 @@ def send_requests(
 # Receiver answers
 # --------------------------------------------------------------------------
 
+def accept_repeated_fields(df: DataFrame) -> DataFrame:
+    """Let this session parse objects that repeat a field name; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def _parsed(body: Column) -> Column:
-    return F.try_parse_json(F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body))
+    """The body's JSON value; NULL unless the whole body is one valid value.
+
+    The parser ignores text after a value, so the body is read as the first of
+    exactly two elements of an array.
+    """
+    text = F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))),
+                             "$", "array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
 
 
 def _result_list(body: Column) -> Column:
@@ -165,7 +185,8 @@ def _result_list(body: Column) -> Column:
 def response_verdict(status_code: Column, body: Column) -> Column:
     """http_error, invalid_json, missing_list or ok for one raw answer."""
     non_empty = body.isNotNull() & (body != "")
-    return (F.when((status_code < 200) | (status_code > 299), F.lit("http_error"))
+    return (F.when(status_code.isNull() | (status_code < 200) | (status_code > 299),
+                   F.lit("http_error"))
             .when(non_empty & _parsed(body).isNull(), F.lit("invalid_json"))
             .when(_result_list(body).isNull(), F.lit("missing_list"))
             .otherwise(F.lit("ok")))
@@ -173,7 +194,7 @@ def response_verdict(status_code: Column, body: Column) -> Column:
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """One row per distinct answer with its verdict; only ``ok`` may advance a snapshot."""
-    return responses.dropDuplicates().select(
+    return accept_repeated_fields(responses).dropDuplicates().select(
         "execution_id", "received_at", "status_code",
         response_verdict(F.col("status_code"), F.col("body")).alias("verdict"))
 
@@ -190,6 +211,7 @@ def parse_acks(responses: DataFrame, keep_cols: list[str] | None = None,
     JSON ``true`` or the string ``"true"``.
     """
     keep_cols = keep_cols or []
+    accept_repeated_fields(responses)
     if deduplicate:
         responses = responses.dropDuplicates()
     ok = responses.where(
@@ -213,11 +235,6 @@ def success_keys(acks: DataFrame) -> DataFrame:
     return acks.where("succeeded").select("tax_id_code").distinct()
 
 
-def rejected_keys(acks: DataFrame) -> DataFrame:
-    """Distinct keys with at least one failure entry."""
-    return acks.where(~F.col("succeeded")).select("tax_id_code").distinct()
-
-
 def dry_run_request(bodies: DataFrame, url: str) -> DataFrame:
     """The request a run would send, with the credential masked."""
     return bodies.select(

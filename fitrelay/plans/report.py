@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 import numbers
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,16 @@ BASIC_VISIT_TEST_IDS = [101, 102, 103, 104, 105, 106, 107, 108, 109, 113]
 BACKFILLED_DATES = ["expiration_date", "transmission_date", "result_file_date"]
 
 
-def checked_company_id(company_id) -> int:
-    """The company id as an integer; NULL, NaN, infinities and text are errors."""
-    if isinstance(company_id, bool) or not isinstance(company_id, numbers.Real):
+def checked_company_id(company_id) -> int | float:
+    """The company id as a number; NULL, NaN, infinities and text are errors.
+
+    A fraction is a finite number that no company has.
+    """
+    if isinstance(company_id, bool) or not isinstance(company_id, (numbers.Real, Decimal)):
         raise ValueError(f"company id must be a finite number, got {company_id!r}")
     if not math.isfinite(float(company_id)):
         raise ValueError(f"company id must be a finite number, got {company_id!r}")
-    if float(company_id) != int(company_id):
-        raise ValueError(f"company id must be a whole number, got {company_id!r}")
-    return int(company_id)
+    return int(company_id) if company_id == int(company_id) else float(company_id)
 
 
 # --------------------------------------------------------------------------

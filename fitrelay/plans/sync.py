@@ -10,8 +10,9 @@ One run, in order of its actions:
 4. pending rows = report rows whose fingerprint was never delivered; take the
    first ``max_rows`` by position (``None``: all of them) and write them;
 5. a dry run stops here and returns the request it would send;
-6. cut the sent rows into request bodies of at most ``batch_size`` items,
-   deliver them through the transport once, and write the answers;
+6. put the sent rows into one request, or with ``max_rows=None`` into requests of
+   at most ``batch_size`` items, deliver each through the transport once, and
+   write the answers;
 7. reconcile: acknowledged rows enter the next snapshot, failed keys are
    recorded, and the snapshot is written as a new immutable version;
 8. append the per-key delivery audit;
@@ -59,7 +60,7 @@ class SyncConfig:
     endpoint: str = ""
     transport: Transport | None = None
     authorization: str | None = None
-    max_rows: int | None = 20
+    max_rows: int | None = None
     batch_size: int = 20
     dry_run: bool = False
     compare_version: str | None = None
@@ -167,7 +168,7 @@ def run_sync(
                                      "no_changes", total_rows, changed, 0))
         return out
 
-    batched = assign_batches(sent, config.batch_size, "position", ["patient_id", "_hash"],
+    batched = assign_batches(sent, config.batch_size if config.max_rows is None else count, "position", ["patient_id", "_hash"],
                              execution_id, total_rows=count)
     bodies = request_bodies(batched, "batch_id", "position", payload_item(), F.lit(execution_id))
     if config.dry_run:
@@ -192,17 +193,19 @@ def run_sync(
         raise DeliveryError(f"every request of {execution_id} failed: {sorted(summary['kinds'])}")
     status_code = summary["code"]
 
-    # parse_acks keeps entries of accepted answers only; rows of failed
-    # batches find no success and stay pending.
+    # parse_acks keeps entries of accepted answers only.  A key's success covers
+    # every row with that key in any accepted batch; rows of failed batches stay
+    # pending, as the receiver never took them.
     acks = parse_acks(answers, ["batch_id"])
+    accepted = answers.where(response_verdict(F.col("status_code"), F.col("body")) == "ok").select(
+        "batch_id").withColumn("_taken", F.lit(True))
     sent_b = batched.select("batch_id", "patient_id", "fiscal_code", "_hash",
-                            *[n for n, _ in REPORT_COLUMNS if n != "fiscal_code"])
-    ok_pairs = acks.where("succeeded").select(
-        F.col("batch_id").alias("_b"), F.col("tax_id_code").alias("_k")).distinct()
-    acked = sent_b.join(ok_pairs, (F.col("batch_id") == F.col("_b"))
-                        & (F.col("fiscal_code") == F.col("_k")), "left_semi")
-    unacked_keys = sent_b.join(ok_pairs, (F.col("batch_id") == F.col("_b"))
-                               & (F.col("fiscal_code") == F.col("_k")), "left_anti")
+                            *[n for n, _ in REPORT_COLUMNS if n != "fiscal_code"]
+                            ).join(accepted, "batch_id", "left")
+    succeeded = acks.where("succeeded").select(F.col("tax_id_code").alias("_k")).distinct()
+    covered = F.col("_taken") & (F.col("fiscal_code") == F.col("_k"))
+    acked = sent_b.join(succeeded, covered, "left_semi")
+    unacked_keys = sent_b.join(succeeded, covered, "left_anti")
     failed_df = (acks.where(~F.col("succeeded")).select("tax_id_code")
                  .unionByName(unacked_keys.select(F.col("fiscal_code").alias("tax_id_code")))
                  .distinct())
@@ -215,11 +218,11 @@ def run_sync(
     version = new_version_name(execution_id, run_time)
     store.write_next(compared_to, added, version)
 
-    per_key = acks.groupBy("batch_id", "tax_id_code").agg(
+    per_key = acks.groupBy("tax_id_code").agg(
         F.max(F.col("succeeded").cast("int")).alias("_ok"),
-        F.max((~F.col("succeeded")).cast("int")).alias("_bad")).withColumnRenamed("batch_id", "_pb")
-    outcomes = sent_b.join(per_key, (F.col("batch_id") == F.col("_pb"))
-                           & (F.col("fiscal_code") == F.col("tax_id_code")), "left")
+        F.max((~F.col("succeeded")).cast("int")).alias("_bad"))
+    outcomes = sent_b.join(per_key, F.col("_taken") & (F.col("fiscal_code") == F.col("tax_id_code")),
+                           "left")
     valid = F.col("fiscal_code").isNotNull() & (F.col("fiscal_code") != "")
     audit = outcomes.select(
         F.lit(execution_id).alias("execution_id"), "patient_id", "fiscal_code", "_hash",

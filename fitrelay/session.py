@@ -64,10 +64,10 @@ def shared_dir(spark: SparkSession, local_fallback: str | None = None,
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if local_fallback is None and make_fallback:
+    if local_fallback is None and make_fallback and spark.sparkContext.master.startswith("local["):
         local_fallback = tempfile.mkdtemp(prefix="fitrelay-")
     if local_fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a local fallback folder")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     os.makedirs(local_fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(local_fallback)
     spark.conf.set("spark.checkpoint.dir", local_fallback)

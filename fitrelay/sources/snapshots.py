@@ -96,10 +96,10 @@ class SnapshotStore:
     def _parent(self, version: str) -> tuple[str | None, list[str]]:
         """(parent version, all ancestors nearest first) of a stored version."""
         meta = self._try_read(f"{self.path(version)}/parent", PARENT_SCHEMA)
-        if meta is None:
-            return None, []
-        row = meta.first()
-        return (row.parent, list(row.ancestors)) if row else (None, [])
+        row = meta.first() if meta is not None else None
+        if row is None:
+            raise RuntimeError(f"snapshot version {version!r} has rows but no parent pointer")
+        return row.parent, list(row.ancestors)
 
     def exists(self, version: str | None) -> bool:
         if version is None:
@@ -125,26 +125,23 @@ class SnapshotStore:
             *[f"{self.path(v)}/rows" for v in ancestors])
         return _delivered(older).unionByName(own)
 
-    def _write_rows(self, rows: DataFrame, version: str) -> str:
+    def _store(self, rows: DataFrame, version: str, parent: str | None, chain: list[str]) -> str:
+        """Write the pointer, then the rows: a version without rows does not exist yet."""
         path = self.path(version)
+        pointer = self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA)
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields])
         try:
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]) \
-                .write.mode("errorifexists").parquet(f"{path}/rows")
+            pointer.coalesce(1).write.mode("errorifexists").parquet(f"{path}/parent")
+            rows.write.mode("errorifexists").parquet(f"{path}/rows")
         except AnalysisException as err:
             if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
                 raise SnapshotExistsError(f"snapshot version {version!r} already exists") from err
             raise
         return path
 
-    def _write_pointer(self, path: str, parent: str | None, chain: list[str]) -> None:
-        self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA).coalesce(1) \
-            .write.mode("errorifexists").parquet(f"{path}/parent")
-
     def write(self, rows: DataFrame, version: str) -> str:
         """Store ``rows`` in full as a new version; fails if the version exists."""
-        path = self._write_rows(rows, version)
-        self._write_pointer(path, None, [])
-        return path
+        return self._store(rows, version, None, [])
 
     def write_next(self, parent: str | None, added: DataFrame, version: str) -> str:
         """Store ``parent``'s delivered rows plus ``added`` as a new version.
@@ -157,9 +154,7 @@ class SnapshotStore:
             _, ancestors = self._parent(parent)
             chain = [parent] + ancestors
             if len(chain) < self.max_chain:
-                path = self._write_rows(added, version)
-                self._write_pointer(path, parent, chain)
-                return path
+                return self._store(added, version, parent, chain)
             return self.write(_delivered(self.read(parent)).unionByName(
                 added.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])), version)
         return self.write(added, version)

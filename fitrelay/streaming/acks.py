@@ -11,8 +11,10 @@ counted twice and a half-written epoch is simply superseded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from fitrelay.operators.delivery import parse_acks
 from fitrelay.schemas import RECEIVER_RESPONSES_SCHEMA
@@ -20,7 +22,9 @@ from fitrelay.schemas import RECEIVER_RESPONSES_SCHEMA
 
 def answer_fingerprint() -> F.Column:
     """SHA-256 of an answer's full content (NULLs kept), for exact-repeat removal."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f.name) for f in RECEIVER_RESPONSES_SCHEMA.fields]),
+    return F.sha2(F.to_json(F.struct(*[
+        F.unix_micros(f.name).alias(f.name) if f.dataType == TimestampType() else F.col(f.name)
+        for f in RECEIVER_RESPONSES_SCHEMA.fields]),
                             {"ignoreNullFields": "false"}), 256)
 
 
@@ -41,7 +45,7 @@ def start_ack_stream(spark: SparkSession, answers_dir: str, output_path: str,
                      files_per_trigger: int = 1, available_now: bool = True):
     """Start the streaming reconciliation; returns the StreamingQuery.
 
-    ``answers_dir`` is the landing folder; ``file_glob`` optionally restricts
+    ``answers_dir`` is the landing folder or a single file; ``file_glob`` optionally restricts
     which file names in it hold answers.
     """
     reader = (spark.readStream.schema(RECEIVER_RESPONSES_SCHEMA)
@@ -72,7 +76,13 @@ def latest_status(spark: SparkSession, output_path: str) -> DataFrame:
 
     The pointer table names epochs only after they are fully written, so the
     newest pointer always names a complete result; only that epoch is read.
+    Before any answer has arrived the result has no rows.
     """
     base = output_path.rstrip("/")
-    newest = spark.read.parquet(f"{base}/_epochs").agg(F.max("epoch")).first()[0]
+    try:
+        newest = spark.read.parquet(f"{base}/_epochs").agg(F.max("epoch")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return key_status(spark.createDataFrame([], RECEIVER_RESPONSES_SCHEMA))
     return spark.read.parquet(f"{base}/epoch={newest:012d}")
