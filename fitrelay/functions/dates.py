@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ZERO_DATES = ["0000-00-00", "0000-00-00 00:00:00"]
 
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +46,8 @@ def date_text_kind(c: Column | str) -> Column:
     """Classify date text: null, zero, empty, date, datetime or invalid.
 
     ``date`` and ``datetime`` require the exact shapes ``yyyy-MM-dd`` and
-    ``yyyy-MM-dd HH:mm:ss`` and a real calendar value (no 30 February).
+    ``yyyy-MM-dd HH:mm:ss`` and a real calendar value (no 30 February); a time may
+    end in a point and digits.
     """
     c = _col(c)
     return (
@@ -61,11 +62,11 @@ def date_text_kind(c: Column | str) -> Column:
 
 
 def text_to_date(c: Column | str) -> Column:
-    """Calendar date of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text, else NULL."""
+    """Calendar date of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss[.digits]`` text, else NULL."""
     c = _col(c)
     return (
         F.when(c.rlike(_DATE_RE), _valid_date(c))
-        .when(c.rlike(_DATETIME_RE) & _valid_datetime(c).isNotNull(),
+        .when(c.rlike(_DATETIME_RE) & _valid_datetime(F.substring(c, 1, 19)).isNotNull(),
               _valid_date(F.substring(c, 1, 10)))
     )
 

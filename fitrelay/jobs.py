@@ -24,7 +24,7 @@ from fitrelay.plans import report as rp
 from fitrelay.plans.failures import sync_failures
 from fitrelay.plans.sync import SyncConfig, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
-from fitrelay.session import fresh_subdir, shared_dir
+from fitrelay.session import fresh_subdir, is_folder, shared_dir
 from fitrelay.sources.exports import append_table, csv_records, export_path, write_csv_export
 from fitrelay.sources.tables import SourceTables, read_receiver_responses, source_row_counts
 from fitrelay.streaming.acks import latest_status, start_ack_stream
@@ -316,8 +316,11 @@ def ack_stream_reconcile_job(spark: SparkSession, source_dir: str,
                              output_root: str | None = None) -> DataFrame:
     """Stream the receiver's answers and return per-key acknowledgement status."""
     root = work_root(spark, output_root, "ack-stream")
-    query = start_ack_stream(spark, f"{source_dir}/receiver_responses.parquet",
-                             f"{root}/status", f"{root}/checkpoint")
+    table = "receiver_responses.parquet"
+    # A stream reads folders: the table's own, or the one that holds its single file.
+    folder, name = ((f"{source_dir}/{table}", None) if is_folder(spark, f"{source_dir}/{table}")
+                    else (source_dir, table))
+    query = start_ack_stream(spark, folder, f"{root}/status", f"{root}/checkpoint", file_glob=name)
     query.awaitTermination()
     return latest_status(spark, f"{root}/status")
 

@@ -9,8 +9,8 @@ SELECT column_name,
          WHEN v IN ('0000-00-00', '0000-00-00 00:00:00') THEN 'zero'
          WHEN v = '' THEN 'empty'
          WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2}') AND try_strptime(v, '%Y-%m-%d') IS NOT NULL THEN 'date'
-         WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-              AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'datetime'
+         WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
+              AND try_strptime(left(v, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'datetime'
          ELSE 'invalid' END AS kind,
     count(*) AS rows
 FROM cells GROUP BY ALL

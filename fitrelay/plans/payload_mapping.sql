@@ -21,7 +21,7 @@ SELECT
     medico_competente AS "competentDoctor",
     strftime(transmission_to_worker, '%Y-%m-%d') AS "sentToWorkerDate",
     strftime(transmission_to_employer, '%Y-%m-%d') AS "sentToEmployerDate",
-    CASE WHEN regexp_full_match(judgement_date, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?')
-         THEN strftime(CAST(try_strptime(judgement_date, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS DATE), '%Y-%m-%d')
+    CASE WHEN regexp_full_match(judgement_date, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?')
+         THEN strftime(CAST(try_strptime(left(judgement_date, 19), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) AS DATE), '%Y-%m-%d')
     END AS "judgementDate"
 FROM report

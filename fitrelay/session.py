@@ -79,6 +79,13 @@ def fresh_subdir(base: str, prefix: str) -> str:
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system Spark reads, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def cut_lineage(df, name: str = "lineage"):
     """Write ``df`` as a table in the shared folder and continue from the written copy.
 

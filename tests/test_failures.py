@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from fitrelay import jobs
-from fitrelay.functions.dates import date_text_kind
+from fitrelay.functions.dates import date_only, date_text_kind
 from fitrelay.operators.delivery import parse_acks, response_verdicts
 from fitrelay.plans.failures import sync_failures
 from fitrelay.plans.report import checked_company_id
@@ -90,9 +90,13 @@ def test_company_ids(spark):
             checked_company_id(bad)
 
 
-def test_date_text_with_a_line_break_is_invalid(spark):
-    rows = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",), ("2024-01-02 03:04:05\n",)], "d string")
-    assert [row[0] for row in rows.select(date_text_kind("d")).collect()] == ["date", "invalid", "invalid"]
+@pytest.mark.parametrize("text, kind, day", [
+    ("2024-01-02", "date", "2024-01-02"), ("2024-01-02\n", "invalid", None), ("2024-01-02 03:04:05\n", "invalid", None),
+    ("2024-01-02 23:59:59.999999", "datetime", "2024-01-02"), ("2024-01-02 03:04:05.", "invalid", None),
+    ("2024-01-02 25:00:00.5", "invalid", None)])
+def test_date_text_forms(spark, text, kind, day):
+    rows = spark.createDataFrame([(text,)], "d string").select(date_text_kind("d"), date_only("d"))
+    assert tuple(rows.first()) == (kind, day)
 
 
 def test_keys_that_keep_failing(spark):

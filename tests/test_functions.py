@@ -80,7 +80,7 @@ def test_date_text_rules(spark):
         ("2023-02-29", "invalid", None, None),
         ("2024-03-01 10:20:30", "datetime", "2024-03-01", dt.date(2024, 3, 1)),
         ("2024-03-01 25:00:00", "invalid", None, None),
-        ("2024-03-01 00:00:00.000000", "invalid", None, None),
+        ("2024-03-01 00:00:00.000000", "datetime", "2024-03-01", dt.date(2024, 3, 1)),
         ("01/03/2024", "invalid", None, None),
         ("n.d.", "invalid", None, None),
         ("2024-3-1", "invalid", None, None),
