@@ -16,6 +16,8 @@ from fitrelay.session import cut_lineage
 PUNCTUATION = ".,;:!?\"'()[]{}*_-"
 STEM = 5
 BLOCK = 64
+# Chi-squared that a term must reach; chance gives it to about one of 20 million terms.
+LEAST_CHI = 30
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -104,7 +106,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_term
     """Build the index from ``labels(doc_id, toxic)`` and the texts of those documents.
 
     At most ``max_examples`` labelled documents are used, half of each label as
-    far as there are enough, picked by the hash of their id.  Of their terms, the
+    far as there are enough, picked by the hash of their id; of near-copies, told
+    by three equal minimum hashes of their terms, one stays.  Of their terms, the
     ``max_terms`` most unevenly spread over the two labels are kept.  Document
     frequencies of the kept terms are counted over all ``docs``.
     """
@@ -128,6 +131,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_term
     examples = cut_lineage(map_texts(
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text"),
         f"doc_id {id_type}, toxic {toxic_type}, terms array<string>, counts array<long>", count), "examples")
+    # Copies of one text would make its chance words look telling: one of each group counts.
+    same = [F.array_min(F.transform("terms", lambda term, seed=seed: F.xxhash64(F.lit(seed), term))) for seed in range(3)]
+    examples = (examples.withColumn("_same", F.array(*same)).withColumn(
+        "_copy", F.expr("row_number() OVER (PARTITION BY toxic, _same ORDER BY doc_id)"))
+        .where("_copy = 1").drop("_same", "_copy"))
     sizes = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     spread = (examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
@@ -136,7 +144,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_term
     a, b = F.col("a").cast("double"), F.col("b").cast("double")
     chi = ((toxic + clean) * F.pow(a * (clean - b) - b * (toxic - a), F.lit(2))
            / ((a + b) * F.greatest(toxic + clean - a - b, F.lit(0.5)) * max(toxic, 0.5) * max(clean, 0.5)))
-    terms = [row["term"] for row in spread.withColumn("chi", chi).where("chi > 15")
+    terms = [row["term"] for row in spread.withColumn("chi", chi).where(F.col("chi") > LEAST_CHI)
              .orderBy(F.desc("chi"), "term").limit(max_terms).collect()]
     numbers = {term: at for at, term in enumerate(terms)}
 
