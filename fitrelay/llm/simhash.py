@@ -143,8 +143,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     marked = cut_lineage(fingerprints(docs, shingle_words), "fingerprints")
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = components(near_links(firsts, max_bits, pieces))
-    joined = (firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    joined = cut_lineage(firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                         .withColumn("component", F.coalesce("component", "fingerprint")), "members")
+    # Written before the join, so that Spark splits a component of very many fingerprints.
+    smallest = cut_lineage(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "components")
     classes = joined.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -121,15 +121,18 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 
     every = cut_lineage(map_texts(
         docs, "key long, counter long, words long, first int, count int, times int", runs), "runs")
-    hit = every.groupBy("counter").agg(F.sum("times").alias("hits")).where("hits > 1").select("counter")
+    # Each list of keys is written before its join: Spark then splits a counter that very many runs share.
+    hit = cut_lineage(every.groupBy("counter").agg(F.sum("times").alias("hits"))
+                      .where("hits > 1").select("counter"), "counters")
     suspects = cut_lineage(every.join(hit, "counter"), "suspects")
 
     same = ["counter", "words", "count"]
-    kinds = suspects.groupBy(*same).agg(F.count("*").alias("copies"), F.max("times").alias("times"),
-                                        F.min(F.struct("key", "first")).alias("place"))
+    kinds = cut_lineage(suspects.groupBy(*same).agg(
+        F.count("*").alias("copies"), F.max("times").alias("times"),
+        F.min(F.struct("key", "first")).alias("place")), "kinds")
     alike = suspects.join(kinds.where("copies > 1").select(*same), same).select("key", "first", "count")
-    mixed = (kinds.groupBy("counter").agg(F.count("*").alias("kinds"), F.max("times").alias("times"))
-             .where("kinds > 1 OR times > 1").select("counter"))
+    mixed = cut_lineage(kinds.groupBy("counter").agg(F.count("*").alias("kinds"), F.max("times").alias("times"))
+                        .where("kinds > 1 OR times > 1").select("counter"), "mixed")
     places = (kinds.join(mixed, "counter")
               .select("place.key", F.struct("place.first", "count", F.expr("copies > 1").alias("known"))
                       .alias("span"))
