@@ -94,7 +94,9 @@ def inner_join_chain(t: SourceTables) -> DataFrame:
     a = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id", "office_id")
     o = t.offices.select(F.col("id").alias("office_id"), "company_id")
     p = t.patients.select(F.col("id").alias("patient_id"))
-    return (e.join(a, "assumption_id").join(o, "office_id").join(p, "patient_id")
+    # Contracts get their links first, so the far larger exams are joined once.
+    linked = a.join(o, "office_id").join(p, "patient_id")
+    return (e.join(linked, "assumption_id")
             .select("examination_id", "assumption_id", "patient_id", "office_id", "company_id"))
 
 
@@ -111,8 +113,10 @@ def lookup_enrich(t: SourceTables) -> DataFrame:
                          "company_id")
     c = t.bounded_broadcast("companies", t.companies.select(
         F.col("id").alias("company_id"), F.col("business_name").alias("company_name")))
-    return (e.join(a, "assumption_id", "left").join(d, "duty_id", "left").join(u, "user_id", "left")
-            .join(o, "office_id", "left").join(c, "company_id", "left")
+    # Contracts get their labels first, so the far larger exams are joined once.
+    labelled = (a.join(d, "duty_id", "left").join(o, "office_id", "left")
+                .join(c, "company_id", "left"))
+    return (e.join(labelled, "assumption_id", "left").join(u, "user_id", "left")
             .select("examination_id", "duty_description", "base_periodicity", "doctor_name",
                     "doctor_surname", "office_name", "company_name"))
 
@@ -179,22 +183,37 @@ def coalesce_override_lookup(t: SourceTables) -> DataFrame:
 # Latest exam per patient
 # --------------------------------------------------------------------------
 
-def _exam_cols() -> list[str]:
-    return ["id", "assumption_id", "user_id", "description", "start_date", "result",
-            "prescription_to_company", *BACKFILLED_DATES]
+# Largest number of contracts that are broadcast.
+BROADCAST_MAX_CONTRACTS = 4_000_000
 
+_DETAIL_COLS = ["user_id", "description", "result", "prescription_to_company", *BACKFILLED_DATES]
 
-def tenant_candidate_exams(t: SourceTables, company_id) -> DataFrame:
-    """Eligible exams on contracts at the company's offices, with contract fields."""
-    offices = tenant_offices(t.offices, company_id).select("office_id", "company_id")
-    contracts = t.assumptions.select(
+
+def _contracts(t: SourceTables) -> DataFrame:
+    return t.assumptions.select(
         F.col("id").alias("assumption_id"), "office_id", "patient_id", "duty_id", "duty_alias",
-        F.col("end_date").alias("contract_end")
-    ).join(offices, "office_id", "left_semi")
-    exams = t.examinations.where(eligibility()).select(*_exam_cols())
+        F.col("end_date").alias("contract_end"))
+
+
+def _candidate_exams(t: SourceTables, contracts: DataFrame) -> DataFrame:
+    """Ids and times of eligible exams, with the fields of their contract."""
+    exams = t.examinations.where(eligibility()).select("id", "assumption_id", "start_date")
     return exams.join(contracts, "assumption_id", "inner")
 
 
+def tenant_candidate_exams(t: SourceTables, company_id) -> DataFrame:
+    """Eligible exams on contracts at the company's offices, with contract fields.
+
+    The company's contracts are counted and, if few enough, broadcast: other
+    companies' exams are then dropped where they are read.
+    """
+    offices = tenant_offices(t.offices, company_id).select("office_id")
+    contracts = _contracts(t).join(offices, "office_id", "left_semi")
+    if contracts.count() <= BROADCAST_MAX_CONTRACTS:
+        contracts = F.broadcast(contracts)
+    return _candidate_exams(t, contracts)
+
+
 def all_tenant_candidate_exams(t: SourceTables) -> DataFrame:
     """Eligible exams with contract fields and the company of the contract's office.
 
@@ -203,12 +222,7 @@ def all_tenant_candidate_exams(t: SourceTables) -> DataFrame:
     companies = t.companies.select(F.col("id").alias("company_id"))
     offices = t.offices.select(F.col("id").alias("office_id"), "company_id").join(
         companies, "company_id", "left_semi")
-    contracts = t.assumptions.select(
-        F.col("id").alias("assumption_id"), "office_id", "patient_id", "duty_id", "duty_alias",
-        F.col("end_date").alias("contract_end")
-    ).join(offices, "office_id", "inner")
-    exams = t.examinations.where(eligibility()).select(*_exam_cols())
-    return exams.join(contracts, "assumption_id", "inner")
+    return _candidate_exams(t, _contracts(t).join(offices, "office_id", "inner"))
 
 
 def latest_exam_per_patient(candidates: DataFrame, keys: list[str]) -> DataFrame:
@@ -216,6 +230,18 @@ def latest_exam_per_patient(candidates: DataFrame, keys: list[str]) -> DataFrame
     return latest_per_key(candidates, keys, ["start_date", "id"])
 
 
+def _with_details(t: SourceTables, chosen: DataFrame, broadcast_chosen: bool) -> DataFrame:
+    """Add doctor, texts and dates to chosen exams; no other exam's texts leave the scan.
+
+    Of an exam stored more than once, the greatest values count.
+    """
+    exams = t.examinations.where(eligibility()).select(
+        "id", "assumption_id", F.struct("start_date", *_DETAIL_COLS).alias("_details"))
+    found = (exams.join(F.broadcast(chosen) if broadcast_chosen else chosen, ["id", "assumption_id"])
+             .groupBy(*chosen.columns).agg(F.max("_details").alias("_details")))
+    return found.select(*chosen.columns, *[F.col("_details")[c].alias(c) for c in _DETAIL_COLS])
+
+
 def latest_per_key_report(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
     """Each patient's latest eligible exam at the company, active contract or not."""
     chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
@@ -245,10 +271,6 @@ def active_employment(t: SourceTables) -> DataFrame:
 # Backfill
 # --------------------------------------------------------------------------
 
-# Largest number of contracts whose (contract, patient) pairs are broadcast.
-BROADCAST_MAX_CONTRACTS = 4_000_000
-
-
 def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> DataFrame:
     """Attended exams of every company and state, with their patient.
 
@@ -397,7 +419,7 @@ def _chosen_and_filled(t: SourceTables, company_id) -> tuple[DataFrame, DataFram
     found = asof_for_single_targets(
         history, targets, "patient_id", "start_date", "id", _backfill_values(),
         broadcast_targets=fits)
-    return chosen, _apply_backfill(chosen, found, ["patient_id"]), fits
+    return chosen, _apply_backfill(_with_details(t, chosen, fits), found, ["patient_id"]), fits
 
 
 def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
@@ -436,9 +458,9 @@ def fitness_report_all_tenants(t: SourceTables) -> DataFrame:
     found = asof_latest_before(backfill_history(t), targets, "patient_id", "start_date", "id",
                                _backfill_values())
     found = found.withColumnRenamed("target_time", "start_date")
-    filled = _apply_backfill(chosen, found, ["patient_id", "start_date"])
-    body = _report_columns(t, filled, chosen.select(F.col("id").alias("examination_id")),
-                           _fits_broadcast(chosen))
+    fits = _fits_broadcast(chosen)
+    filled = _apply_backfill(_with_details(t, chosen, fits), found, ["patient_id", "start_date"])
+    body = _report_columns(t, filled, chosen.select(F.col("id").alias("examination_id")), fits)
     with_pos = add_positions(body, [F.col("company_id"), fold("last_name"), F.col("patient_id")])
     # Rank within the company: subtract the company's first global position.
     first = with_pos.groupBy("company_id").agg(F.min("position").alias("_first"))
@@ -532,10 +554,12 @@ def backfill_provenance(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataF
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_source").alias("source"))
             for c in BACKFILLED_DATES])).alias("_p"))
-    long = long.select("patient_id", "_p.column_name",
-                       F.col("_p.source").alias("source_examination_id")).where(
-        F.col("source_examination_id").isNotNull())
+    # A few rows per employee, read twice: written once.
+    long = cut_lineage(long.select("patient_id", "_p.column_name",
+                                   F.col("_p.source").alias("source_examination_id")).where(
+        F.col("source_examination_id").isNotNull()))
     src = (t.examinations.select(F.col("id").alias("source_examination_id"), "assumption_id")
+           .join(long.select("source_examination_id"), "source_examination_id", "left_semi")
            .join(t.assumptions.select(F.col("id").alias("assumption_id"), "office_id"),
                  "assumption_id", "left")
            .join(t.offices.select(F.col("id").alias("office_id"), "company_id"), "office_id",

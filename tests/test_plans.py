@@ -50,3 +50,18 @@ def test_backfill_never_shuffles_examinations_for_a_small_target_set(spark, sf_s
     assert _scans(plan, "examinations")
     assert "hashpartitioning(assumption_id" not in plan
     assert "hashpartitioning(id" not in plan
+
+
+def test_choosing_the_latest_exam_reads_no_texts(spark, sf_small):
+    scans = _scans(_plan(rp.latest_valid_exam(SourceTables(spark, sf_small))), "examinations")
+    assert scans
+    for scan in scans:
+        read = scan.split("ReadSchema")[1]
+        assert "prescription" not in read and "description" not in read
+
+
+def test_report_is_the_same_beyond_the_broadcast_limits(spark, sf_small, monkeypatch):
+    usual = sorted(map(tuple, jobs.fitness_report_job(spark, sf_small).collect()), key=str)
+    monkeypatch.setattr(rp, "BROADCAST_MAX_CONTRACTS", 0)
+    monkeypatch.setattr(rp, "BROADCAST_MAX_TARGETS", 0)
+    assert sorted(map(tuple, jobs.fitness_report_job(spark, sf_small).collect()), key=str) == usual
