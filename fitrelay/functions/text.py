@@ -32,9 +32,8 @@ def _decomposition_tables() -> tuple[str, str, str]:
 
     Every code point whose NFD form, stripped of combining marks, is a single
     other character maps to it; code points that strip to nothing are listed
-    after the mapped ones so ``translate`` deletes them.  Precomposed Hangul
-    syllables and a few Indic vowel signs decompose into several letters and
-    are left as they are; for Hangul this keeps the same code-point order.
+    after the mapped ones so ``translate`` deletes them.  Characters made of
+    several letters are left to ``_spell_out``.
     """
     mapped_from, mapped_to, deleted = [], [], []
     for cp in range(_LAST_PLANE_END):
@@ -70,6 +69,51 @@ def _decomposition_tables() -> tuple[str, str, str]:
     return "".join(mapped_from + deleted), "".join(mapped_to), f"[{cls}]+"
 
 
+# Hangul syllables are numbered by their leading consonant, vowel and trailing consonant.
+_LEADS, _VOWELS, _TAILS = ("".join(map(chr, range(first, first + count)))
+                           for first, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+_FIRST_SYLLABLE, _LAST_SYLLABLE = 0xAC00, 0xD7A3
+
+
+@functools.lru_cache(maxsize=1)
+def _several_letters() -> dict[str, str]:
+    """Letters of each other character that stands for more than one."""
+    found = {}
+    for cp in range(_LAST_PLANE_END):
+        if not (0xD800 <= cp <= 0xDFFF or _FIRST_SYLLABLE <= cp <= _LAST_SYLLABLE):
+            letters = "".join(x for x in unicodedata.normalize("NFD", chr(cp))
+                              if not unicodedata.combining(x))
+            if len(letters) > 1:
+                found[chr(cp)] = letters
+    return found
+
+
+def _spell_out(c: Column) -> Column:
+    """Replace characters that stand for several letters by those letters.
+
+    Texts without such characters pass unchanged after one look.
+    """
+    several = _several_letters()
+    others = "".join(several)
+
+    def letters(x: Column) -> Column:
+        number = F.ascii(x) - _FIRST_SYLLABLE
+        pick = lambda text, at: F.substring(F.lit(text), at.cast("int") + 1, F.lit(1))
+        syllable = F.concat(
+            pick(_LEADS, F.floor(number / 588)), pick(_VOWELS, F.floor(number % 588 / 28)),
+            F.when(number % 28 > 0, pick(_TAILS, number % 28 - 1)).otherwise(""))
+        parts = []
+        for at in range(max(map(len, several.values()))):
+            # Characters without a letter at this place come last: translate deletes them.
+            order = sorted(several, key=lambda ch: len(several[ch]) <= at)
+            parts.append(F.translate(x, "".join(order), "".join(several[ch][at:at + 1] for ch in order)))
+        return (F.when(x.between(chr(_FIRST_SYLLABLE), chr(_LAST_SYLLABLE)), syllable)
+                .when(x.rlike(f"[{others}]"), F.concat(*parts)).otherwise(x))
+
+    return F.when(c.rlike(f"[{chr(_FIRST_SYLLABLE)}-{chr(_LAST_SYLLABLE)}{others}]"),
+                  F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+
 def strip_accents(c: Column | str) -> Column:
     """NFD decomposition followed by removal of combining marks.
 
@@ -78,7 +122,7 @@ def strip_accents(c: Column | str) -> Column:
     src, dst, marks = _decomposition_tables()
     c = _col(c)
     return F.when(c.rlike("^[\\x00-\\x7F]*\\z"), c).otherwise(
-        F.regexp_replace(F.translate(c, src, dst), marks, ""))
+        F.regexp_replace(F.translate(_spell_out(c), src, dst), marks, ""))
 
 
 def fold(c: Column | str) -> Column:

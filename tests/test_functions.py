@@ -149,3 +149,11 @@ def test_fingerprint_ignores_partitioning(spark):
     a = {r.s: r.h for r in df.repartition(7).select("s", row_fingerprint(cols).alias("h")).collect()}
     b = {r.s: r.h for r in df.coalesce(1).select("s", row_fingerprint(cols).alias("h")).collect()}
     assert a == b
+
+
+def test_characters_of_several_letters_fold_like_their_parts(spark):
+    every = [chr(cp) for cp in [*range(0xAC00, 0xD7A4), *range(0x0900, 0x0E00), *range(0x11000, 0x11A00)]]
+    rows = [(ch, unicodedata.normalize("NFD", ch)) for ch in [*every, "한국 é ABC", "가"]]
+    texts = spark.createDataFrame(rows, "whole string, parts string")
+    found = texts.select("whole", fold("whole").alias("a"), fold("parts").alias("b")).collect()
+    assert [row.whole for row in found if not row.a == row.b == py_fold(row.whole)] == []
