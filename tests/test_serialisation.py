@@ -94,9 +94,9 @@ def _date_only(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     for fmt, n in (("%Y-%m-%d", 10), ("%Y-%m-%d %H:%M:%S", 19)):
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2}" + (r" \d{2}:\d{2}:\d{2}" if n == 19 else ""), v):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}" + (r" \d{2}:\d{2}:\d{2}(\.\d+)?" if n == 19 else ""), v):
             try:
-                return dt.datetime.strptime(v, fmt).date().isoformat()
+                return dt.datetime.strptime(v[:n], fmt).date().isoformat()
             except ValueError:
                 return None
     return None
