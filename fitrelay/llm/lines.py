@@ -28,10 +28,11 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def drop_site_lines(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_site_lines(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Remove from ``text`` each line found on more than ``max_ratio`` of its site's pages.
 
-    A line must also be on ``min_pages`` pages, so small sites keep their text.
+    A line must also be on ``min_pages`` pages: on a small site one or two pages
+    are already over the ratio, but don't show that the site repeats the line.
     Lines are compared without outer spaces; a line counts once per page.  Other
     columns stay as they are; ``text`` is unchanged where nothing is dropped, and
     NULL stays NULL.  Pages without a site form one site.

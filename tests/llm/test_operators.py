@@ -195,6 +195,12 @@ def test_site_lines(spark, no_docs):
     assert tuple(row.select(host_of(F.col("u")), html_lines(F.col("h"))).first()) == ("www.x.org", "a b\n1 < 2")
 
 
+def test_small_sites_lose_repeated_lines_too(spark):
+    rows = [("a", f"Menu\nown {at}" if at else "own 0") for at in range(10)] + [("b", "Menu\nb")] * 2
+    found = drop_site_lines(spark.createDataFrame(rows, "host string, text string"), "host").collect()
+    assert Counter(map(tuple, found)) == Counter([("a", f"own {at}") for at in range(10)] + rows[10:])
+
+
 def test_revisits(spark):
     schema = "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>, payload string"
     full, tag = {"etag": '"1"', "content-length": "3", "server": "x"}, {"etag": 'W/"1"', "content-length": "0", "age": "9"}
