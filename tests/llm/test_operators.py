@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fitrelay.llm import bpe, packing, quality, simhash, substrings, toxicity, winnowing
+from fitrelay.llm import bpe, licenses, packing, quality, simhash, substrings, toxicity, winnowing
 from fitrelay.llm.graph import components
 from fitrelay.llm.licenses import scan_licenses
 from fitrelay.llm.lines import drop_site_lines, host_of, html_lines
@@ -227,6 +228,17 @@ def test_licences_come_from_the_nearest_directory(spark):
                      "a/y.py": ("MIT", "inherited"), "a/b/z.py": ("CC-BY-NC-4.0", "own"), "q.py": (None, "none"), None: (None, "none")}
 
 
+def test_whole_licence_texts_and_wrapped_headers(spark):
+    texts = dict(licenses.whole_texts())
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2021 Ann Example\n\n{text}") for name, text in texts.items()]
+    gnu = licenses.GNU.format("General", "3")
+    files += [("GPL-3.0/x.py", "#!/bin/python\n# Tool that counts birds.\n#\n# Copyright (C) 2021 Ann Example\n#\n# " + "\n# ".join(textwrap.wrap(gnu, 60)) + "\n\nimport os\n"),
+              ("MIT/x.c", "/*\n" + texts["MIT"] + "\n*/\nint main() { return 0; }"),
+              (f"{licenses.RESERVED}/x.txt", "Some text.\nCopyright 2021 Example Ltd. All rights reserved.\nMore.")]
+    found = {row.path: row.license for row in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs):
     for start in (docs, no_docs):
         table = start.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
