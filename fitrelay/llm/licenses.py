@@ -55,6 +55,7 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 RESERVED_LINE = r"(?im)^[^\w\n]*+(?:(?:copyright|\(c\)|©)[^\n]*)?\ball rights reserved[^\w\n]*$"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
+NOTICE_FILE = r"(?i)(^|/)notice([.-][^/]*)?$"
 
 # Comments that a file starts with.
 LEADING_COMMENT = (r"^\ufeff?(?:\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\(\*[\s\S]*?\*\)|\"{3}[\s\S]*?\"{3}|'{3}[\s\S]*?'{3}"
@@ -159,15 +160,19 @@ def find_licenses(files: DataFrame, notices: dict[str, str], min_cosine: float)
 def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, min_cosine: float = 0.75) -> DataFrame:
     """``path``, ``license``, ``cosine``, ``origin`` and ``found_in`` for every row of ``files(path, text)``.
 
-    A file with a licence text or notice of its own has that licence (``origin`` is ``own``).
-    Any other takes that of the licence file in the nearest directory above it
-    or beside it (``inherited``), else NULL (``none``).  Of several licence files
-    in one directory the closest match counts, then the first by name.  Files
-    without a path or text have no notice; repeated paths share one result.
+    A file with a licence text or notice of its own has that licence (``origin``
+    is ``own``).  Any other takes that of the licence file in the nearest directory
+    above it or beside it (``inherited``), else NULL (``none``).  If no licence is
+    recognised in the nearest licence file, it is NULL too (``unknown``): one
+    farther up does not hold there.  Of several licence files in one directory the
+    closest match counts, then the first by name.  A notice file without a licence
+    only gives credits and is passed over.  Files without a path or text have no
+    notice; repeated paths share one result.
     """
     found = cut_lineage(find_licenses(files.select("path", "text"), notices, min_cosine), "notices")
     folder = F.regexp_replace(F.coalesce("path", F.lit("")), r"/?[^/]*$", "")
-    licensed = (found.where(F.col("path").rlike(LICENCE_FILE)).withColumn("above", folder).groupBy("above")
+    licensed = (files.select("path").where(F.col("path").rlike(LICENCE_FILE)).join(found, "path", "left")
+                .where(F.col("license").isNotNull() | ~F.col("path").rlike(NOTICE_FILE)).withColumn("above", folder).groupBy("above")
                 .agg(F.max_by(F.struct("license", "path"), F.struct("cosine", "license", "path")).alias("by")))
     # Each directory once, with every directory above it.
     parts = F.split("folder", "/")
@@ -178,6 +183,6 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, min_cosin
     return (files.select("path", folder.alias("folder"))
             .join(found, "path", "left").join(inherited, "folder", "left")
             .select("path", F.coalesce("license", "by.license").alias("license"), "cosine",
-                    F.when(F.col("license").isNotNull(), "own").when(F.col("by").isNotNull(), "inherited")
-                    .otherwise("none").alias("origin"),
+                    F.when(F.col("license").isNotNull(), "own").when(F.col("by.license").isNotNull(), "inherited")
+                    .when(F.col("by").isNotNull(), "unknown").otherwise("none").alias("origin"),
                     F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("by.path")).alias("found_in")))

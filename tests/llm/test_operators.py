@@ -228,6 +228,15 @@ def test_licences_come_from_the_nearest_directory(spark):
                      "a/y.py": ("MIT", "inherited"), "a/b/z.py": ("CC-BY-NC-4.0", "own"), "q.py": (None, "none"), None: (None, "none")}
 
 
+def test_unknown_licence_file_hides_those_above(spark):
+    files = [("LICENSE", "Licensed under the Apache License, Version 2.0"), ("v/LICENSE", "Ask Ann first."), ("v/s/x.py", "print()"),
+             ("w/NOTICE", "Made by Ann."), ("w/x.py", "print()")]
+    found = {row.path: (row.license, row.origin, row.found_in)
+             for row in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found["v/s/x.py"] == found["v/LICENSE"] == (None, "unknown", "v/LICENSE")
+    assert found["w/x.py"] == ("Apache-2.0", "inherited", "LICENSE")
+
+
 def test_whole_licence_texts_and_wrapped_headers(spark):
     texts = dict(licenses.whole_texts())
     files = [(f"{name}/LICENSE", f"Copyright (c) 2021 Ann Example\n\n{text}") for name, text in texts.items()]
