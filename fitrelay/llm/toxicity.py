@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrelay.llm.texts import map_texts
+from fitrelay.llm.texts import map_texts, slices
 from fitrelay.session import cut_lineage
 
 PUNCTUATION = ".,;:!?\"'()[]{}*_-"
 STEM = 5
-BLOCK = 64
-# Chi-squared that a term must reach; chance gives it to about one of 20 million terms.
-LEAST_CHI = 30
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -48,51 +47,68 @@ class _KnownTerms(dict):
         return found
 
 
-@dataclass
-class Examples:
-    """Labelled examples as an inverted index with block maxima.
+class Postings:
+    """The weight of each term in each example, listed by term.
 
-    ``postings[term, example]`` holds unit-length TF-IDF weights.  Examples are
-    sorted so that like ones share a block; ``ceilings[term, block]`` is the
-    largest weight of a term in a block.
+    Terms of more than an eighth of the examples are kept as full rows, which
+    are faster to add up.  ``weights @ postings`` gives a score for each example.
     """
 
+    __array_ufunc__ = None
+
+    def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, n_examples: int):
+        self.n_examples = n_examples
+        sizes = np.bincount(terms, minlength=n_terms)
+        common = sizes > n_examples / 8
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), n_examples), np.float32)
+        full = common[terms]
+        self.rows[self.row[terms[full]], examples[full]] = weights[full]
+        listed = np.flatnonzero(~full)
+        listed = listed[np.argsort(terms[listed], kind="stable")]
+        self.examples, self.weights = examples[listed].astype(np.int32), weights[listed].astype(np.float32)
+        self.sizes = np.where(common, 0, sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        rows = self.row[terms]
+        full = rows >= 0
+        total = weights[full] @ self.rows[rows[full]]
+        terms, weights = terms[~full], weights[~full]
+        sizes = self.sizes[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return total + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, sizes), self.n_examples)
+
+    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
+        return self.scores(np.arange(len(weights)), weights)
+
+
+@dataclass
+class Examples:
+    """Labelled examples as an inverted index of all their terms, with vectors of unit length."""
+
     terms: list[str]
-    idf: np.ndarray
-    postings: np.ndarray
+    term_weights: np.ndarray
+    postings: Postings
     labels: np.ndarray
     ids: list
     label_weights: tuple[float, float]
     no_terms_score: float
-    ceilings: np.ndarray = field(init=False)
-
-    def __post_init__(self):
-        starts = np.arange(0, self.postings.shape[1], BLOCK)
-        self.ceilings = (np.maximum.reduceat(self.postings, starts, axis=1) if len(starts)
-                         else np.zeros((len(self.terms), 0), np.float32))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine, exactly: blocks that cannot reach them are skipped."""
-        limits = weights @ self.ceilings[terms]
-        rows = self.postings[terms]
-        best, near = np.zeros(0, np.float32), np.zeros(0, int)
-        for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= 0 or (len(best) == k and limits[block] < best[-1]):
-                break
-            start = block * BLOCK
-            scores = weights @ rows[:, start:start + BLOCK]
-            best = np.concatenate([best, scores])
-            near = np.concatenate([near, np.arange(start, start + len(scores))])
-            order = np.lexsort((near, -best))[:k]
-            best, near = best[order], near[order]
-        return near[best > 0], best[best > 0]
+        """The ``k`` examples of highest cosine, exactly; of equal ones the first."""
+        scores = self.postings.scores(terms, weights)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return near, scores[near]
 
     def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list]:
         """Share of toxic votes, each weighed by closeness, and the toxic examples that voted."""
         if not len(terms):
             return self.no_terms_score, []
-        weights = ((1 + np.log(counts)) * self.idf[terms]).astype(np.float32)
-        weights /= np.linalg.norm(weights)
+        weights = ((1 + np.log(counts)) * self.term_weights[terms]).astype(np.float32)
+        weights /= max(np.linalg.norm(weights), 1e-9)
         near, closeness = self.nearest(terms, weights, k)
         if not len(near):
             return self.no_terms_score, []
@@ -102,14 +118,15 @@ class Examples:
         return min(1.0, max(0.0, score)), [self.ids[at] for at in near[labels == 1][:3]]
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 1000) -> Examples:
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> Examples:
     """Build the index from ``labels(doc_id, toxic)`` and the texts of those documents.
 
     At most ``max_examples`` labelled documents are used, half of each label as
     far as there are enough, picked by the hash of their id; of near-copies, told
-    by three equal minimum hashes of their terms, one stays.  Of their terms, the
-    ``max_terms`` most unevenly spread over the two labels are kept.  Document
-    frequencies of the kept terms are counted over all ``docs``.
+    by three equal minimum hashes of their terms, one stays.  All their terms
+    are indexed.  A term weighs its inverse document frequency, counted over all
+    ``docs``, times the root of its chi-squared, which says how unevenly it is
+    spread over the two labels: by frequency alone, topics outweigh insults.
     """
     spark = docs.sparkSession
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
@@ -136,57 +153,54 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_term
     examples = (examples.withColumn("_same", F.array(*same)).withColumn(
         "_copy", F.expr("row_number() OVER (PARTITION BY toxic, _same ORDER BY doc_id)"))
         .where("_copy = 1").drop("_same", "_copy"))
-    sizes = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    spread = (examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a + b >= 3"))
-    # Chi-squared of the two-by-two table of label and term.
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")
-    chi = ((toxic + clean) * F.pow(a * (clean - b) - b * (toxic - a), F.lit(2))
-           / ((a + b) * F.greatest(toxic + clean - a - b, F.lit(0.5)) * max(toxic, 0.5) * max(clean, 0.5)))
-    terms = [row["term"] for row in spread.withColumn("chi", chi).where(F.col("chi") > LEAST_CHI)
-             .orderBy(F.desc("chi"), "term").limit(max_terms).collect()]
+    found = examples.select("doc_id", "toxic", "terms", "counts").orderBy("toxic", "doc_id").toArrow()
+    is_toxic = np.array(found["toxic"].to_pylist(), int)
+    toxic, clean = int(is_toxic.sum()), int((1 - is_toxic).sum())
+    rows = np.repeat(np.arange(len(is_toxic)), np.array(pc.list_value_length(found["terms"]).to_pylist(), int))
+    words = pa.array([], pa.string()).dictionary_encode() if not len(rows) else (
+        pc.list_flatten(found["terms"]).combine_chunks().dictionary_encode())
+    terms, held = words.dictionary.to_pylist(), words.indices.to_numpy()
+    times = pc.list_flatten(found["counts"]).to_numpy()
     numbers = {term: at for at, term in enumerate(terms)}
 
-    def frequencies(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, seen = _KnownTerms(numbers), np.zeros(len(terms) + 1, np.int64)
-        for text in batch.column("text").to_pylist():
-            held = {term for word in set((text or "").lower().split()) for term in known[word]}
-            seen[list(held)] += 1
-            seen[-1] += 1
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], names=["term", "n"])
-
-    seen = {row["term"]: row["n"] for row in map_texts(docs.select("text"), "term long, n long", frequencies)
-            .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    every = seen.get(len(terms), 0)
-    idf = np.array([np.log((1 + every) / (1 + seen.get(at, 0))) + 1 for at in range(len(terms))])
-
-    wanted = spark.createDataFrame([(t,) for t in terms], "term string")
-    vectors = (examples.select("doc_id", "toxic", F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-               .select("doc_id", "toxic", F.col("t.terms").alias("term"), "t.counts")
-               .join(F.broadcast(wanted), "term").groupBy("doc_id", "toxic")
-               .agg(F.collect_list(F.struct("term", "counts")).alias("terms")).collect())
-    strongest = lambda row: min(numbers[t["term"]] for t in row["terms"])
-    vectors.sort(key=lambda row: (row["toxic"], strongest(row), row["doc_id"]))
-    postings = np.zeros((len(terms), len(vectors)), np.float32)
-    for at, row in enumerate(vectors):
-        for term in row["terms"]:
-            number = numbers[term["term"]]
-            postings[number, at] = (1 + np.log(term["counts"])) * idf[number]
-    postings /= np.maximum(np.linalg.norm(postings, axis=0), 1e-9)
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = _KnownTerms(numbers), np.zeros(len(numbers) + 1, np.int64)
+        for batch in slices(batches):
+            for text in batch.column("text").to_pylist():
+                seen[list({term for word in set((text or "").lower().split()) for term in known[word]})] += 1
+                seen[-1] += 1
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["term", "n"])
+
+    counted = (docs.select("text").mapInArrow(frequencies, "term long, n long")
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    seen = np.zeros(len(terms) + 1)
+    seen[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
+    # Chi-squared of the two-by-two table of label and term.
+    a = np.bincount(held, is_toxic[rows], len(terms))
+    b = np.bincount(held, 1 - is_toxic[rows], len(terms))
+    chi = ((toxic + clean) * (a * (clean - b) - b * (toxic - a)) ** 2
+           / ((a + b) * np.maximum(toxic + clean - a - b, 0.5) * max(toxic, 0.5) * max(clean, 0.5)))
+    term_weights = idf * np.sqrt(chi)
+    weights = (1 + np.log(times)) * term_weights[held]
+    norms = np.sqrt(np.bincount(rows, weights ** 2, len(is_toxic)))
+    postings = Postings(held, rows, weights / np.maximum(norms, 1e-9)[rows], len(terms), len(is_toxic))
     # Weigh votes so that the picked examples stand for all labelled documents.
-    weights = totals.get(0, 0) / max(clean, 1), totals.get(1, 0) / max(toxic, 1)
-    held = Counter(row["toxic"] for row in vectors)
-    silent = (clean - held[0]) * weights[0], (toxic - held[1]) * weights[1]
-    return Examples(terms, idf, postings, np.array([row["toxic"] for row in vectors], int),
-                    [row["doc_id"] for row in vectors], weights, silent[1] / max(sum(silent), 1e-9))
+    label_weights = totals.get(0, 0) / max(clean, 1), totals.get(1, 0) / max(toxic, 1)
+    silent = [label_weights[label] * int(((norms == 0) & (is_toxic == label)).sum()) for label in (0, 1)]
+    if not sum(silent):
+        silent = [totals.get(0, 0), totals.get(1, 0)]
+    return Examples(terms, term_weights, postings, is_toxic, found["doc_id"].to_pylist(), label_weights,
+                    silent[1] / max(sum(silent), 1e-9))
 
 
 def score_texts(docs: DataFrame, examples: Examples, neighbours: int = 15) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of toxic examples) of each whole text.
 
     Texts without a known term, empty and NULL ones included, get the share of
-    toxic documents among examples without one.  The index has a fixed largest
+    toxic documents among examples without one, or among all labelled documents
+    if every example has one.  The index has a fixed largest
     size and is sent to every executor.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)

@@ -186,6 +186,15 @@ def test_toxicity_finds_exact_neighbours_and_held_out_texts(spark, no_docs):
     assert [0 <= row.score <= 1 for row in toxicity.score_texts(docs, empty).collect()] == [True] * 402
 
 
+def test_toxicity_learns_from_few_examples(spark):
+    pick = random.Random(4)  # made-up texts; "vile" stands for an insult
+    rows = [(at, " ".join(pick.choices("ash birch cedar elm fir oak pine yew".split(), k=12) + ["vile"] * (at % 2)), at % 2) for at in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.learn(docs.select("doc_id", "text"), docs.where("doc_id < 20").select("doc_id", "toxic"))
+    scores = {row.doc_id: row.score for row in toxicity.score_texts(docs, examples).collect()}
+    assert [scores[at] >= 0.5 for at in range(20, 24)] == [False, True, False, True]
+
+
 def test_site_lines(spark, no_docs):
     rows = [("a", f"Menu\nown {at}\nMenu" if at < 15 else f"own {at}") for at in range(40)] + [("b", "Menu\nb")] * 3 + [(None, None), (None, "")]
     pages = spark.createDataFrame(rows, "host string, text string")
