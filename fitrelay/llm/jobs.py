@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitrelay.llm import bpe, packing, quality, simhash, substrings, toxicity, winnowing
+from fitrelay.llm import bpe, packing, quality, simhash, substrings, toxicity, vector_codes, winnowing
+from fitrelay.llm.filter_audit import TEXT_FILTERS, audit_filters, mask_counts
 from fitrelay.llm.lines import drop_site_lines, host_of, html_lines
 from fitrelay.session import cut_lineage
 
@@ -100,3 +102,20 @@ def site_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _read(spark, source_dir, "pages").select(
         "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
     return drop_site_lines(cut_lineage(pages, "page_text"), "host")
+
+
+def vector_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short code of each embedding, its error, the error of all with its label, and a digest of the codebooks."""
+    vectors = _read(spark, source_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    codes, codebooks = vector_codes.compress(vectors)
+    codes = cut_lineage(codes, "vector_codes")
+    labels = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("same")), "left")
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def filter_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order, with the good and toxic documents lost."""
+    counts = mask_counts(_read(spark, source_dir, "documents"), _read(spark, source_dir, "labels"))
+    return audit_filters(counts, TEXT_FILTERS)
