@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitrelay.llm.texts import map_texts
+from fitrelay.llm.texts import Remembered, map_texts, worker_state
 from fitrelay.session import cut_lineage
 
-# Results a worker remembers of each kind.
-REMEMBERED_WORDS = 800_000
 # Letters whose lower case is one composed letter, then ASCII punctuation other than apostrophes.
 _LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
 # Byte-level tokenizers write the bytes without a visible character, in order, as U+0100 and up.
@@ -29,20 +25,6 @@ def _bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Remembered(dict):
-    """Results of a function by argument."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
 class WordIds:
     """Token ids of texts, remembering each word's ids.
 
@@ -55,9 +37,7 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words = _Remembered(self.word)
-        self.letters = _Remembered(self.merge)
-        self.marks = _Remembered(self.ids)
+        self.words = Remembered(self.word)
 
     def ids(self, text: str) -> bytes:
         return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -70,18 +50,16 @@ class WordIds:
 
     def word(self, word: str) -> bytes:
         parts = _LATIN_WORD.fullmatch(word)
-        return self.letters[parts[1].lower()] + self.marks[parts[2]] if parts else self.ids(word)
+        if not parts:
+            return self.ids(word)
+        letters = parts[1].lower()
+        return self.merge(word) if letters == word else self.words[letters] + (self.ids(parts[2]) if parts[2] else b"")
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id``, and cut those over ``capacity``.
 
@@ -94,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = word_ids(tokenizer_file).encode
+        encode = worker_state(WordIds, tokenizer_file).encode
         rows, pieces, starts, ids = [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
             made = encode(text or "") + end

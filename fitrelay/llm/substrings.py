@@ -11,25 +11,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrelay.llm.texts import map_texts, row_key
+from fitrelay.llm.texts import Remembered, map_texts, row_key, worker_state
 from fitrelay.session import cut_lineage
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-REMEMBERED_WORDS = 400_000
 _SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse, modulo 2^64."""
@@ -46,7 +34,8 @@ class Rolling:
     def __init__(self, words: list[bytes]):
         size = 1 << max(16, len(words).bit_length())
         self.up, down = _powers(size)
-        hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+        known = worker_state(Remembered, xxhash.xxh64_intdigest)
+        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         self.sums = np.zeros(len(words) + 1, np.uint64)
         np.cumsum(hashes * down[:len(words)], out=self.sums[1:])
 

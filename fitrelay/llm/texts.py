@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,36 @@ from pyspark.sql import functions as F
 
 # Bytes of text worked on at once; one longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
+# Bytes of results that a worker remembers.
+REMEMBERED_BYTES = 64 << 20
+
+_held: dict[Hashable, Any] = {}
+
+
+class Remembered(dict):
+    """Results of ``function`` by argument; all are forgotten when they take up ``limit`` bytes."""
+
+    def __init__(self, function: Callable[[Any], Any], limit: int = REMEMBERED_BYTES):
+        super().__init__()
+        self.function, self.limit, self.size = function, limit, 0
+
+    def __missing__(self, key: Any) -> Any:
+        value = self.function(key)
+        # A dictionary needs about 100 bytes for each entry besides.
+        self.size += sys.getsizeof(key) + sys.getsizeof(value) + 100
+        if self.size > self.limit:
+            self.clear()
+            self.size = 0
+        self[key] = value
+        return value
+
+
+def worker_state(make: Callable[..., Any], *arguments: Hashable) -> Any:
+    """``make(*arguments)``, kept by the worker for later slices until another operator keeps its own."""
+    if (make, arguments) not in _held:
+        _held.clear()
+        _held[make, arguments] = make(*arguments)
+    return _held[make, arguments]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from fitrelay.session import cut_lineage
 
 PUNCTUATION = ".,;:!?\"'()[]{}*_-"
 STEM = 5
+# Examples per block of the index, and texts compared with it at once.
+BLOCK = 64
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -47,40 +49,68 @@ class _KnownTerms(dict):
         return found
 
 
-class Postings:
-    """The weight of each term in each example, listed by term.
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    Terms of more than an eighth of the examples are kept as full rows, which
-    are faster to add up.  ``weights @ postings`` gives a score for each example.
-    """
 
-    __array_ufunc__ = None
+class BlockMaxIndex:
+    """The weight of each term in each example, listed by term and block of examples.
+
+    Each entry (a term in a block) keeps its largest weight, so blocks without any of the
+    nearest examples are passed over.  Terms of more than an eighth of the examples are
+    kept as full rows instead and added up for many texts at once.
+    """
 
     def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, n_examples: int):
-        self.n_examples = n_examples
+        self.n_blocks = -(-n_examples // BLOCK)
         sizes = np.bincount(terms, minlength=n_terms)
         common = sizes > n_examples / 8
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.rows = np.zeros((int(common.sum()), n_examples), np.float32)
+        self.rows = np.zeros((int(common.sum()), self.n_blocks * BLOCK), np.float32)
         full = common[terms]
         self.rows[self.row[terms[full]], examples[full]] = weights[full]
-        listed = np.flatnonzero(~full)
-        listed = listed[np.argsort(terms[listed], kind="stable")]
-        self.examples, self.weights = examples[listed].astype(np.int32), weights[listed].astype(np.float32)
-        self.sizes = np.where(common, 0, sizes)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        rows = self.row[terms]
-        full = rows >= 0
-        total = weights[full] @ self.rows[rows[full]]
-        terms, weights = terms[~full], weights[~full]
-        sizes = self.sizes[terms]
-        at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return total + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, sizes), self.n_examples)
 
-    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
-        return self.scores(np.arange(len(weights)), weights)
+        terms, examples, weights = terms[~full], examples[~full], weights[~full].astype(np.float32)
+        order = np.lexsort((examples, terms))
+        self.examples, self.weights = examples[order].astype(np.int32), weights[order]
+        entries = terms[order] * self.n_blocks + self.examples // BLOCK
+        self.posting_starts = np.flatnonzero(np.diff(entries, prepend=-1))
+        self.posting_counts = np.diff(self.posting_starts, append=len(entries))
+        entries = entries[self.posting_starts]
+        self.blocks = (entries % max(self.n_blocks, 1)).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weights, self.posting_starts) if len(entries) else self.weights
+        self.entry_counts = np.bincount(entries // max(self.n_blocks, 1), minlength=n_terms)
+        self.entry_starts = np.cumsum(self.entry_counts) - self.entry_counts
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text's terms and weights, the ``k`` examples of highest cosine and their cosines.
+
+        The result is exact; of equally near examples the first count.
+        """
+        spread = np.zeros((len(texts), len(self.rows)), np.float32)
+        for at, (terms, weights) in enumerate(texts):
+            rows = self.row[terms]
+            spread[at, rows[rows >= 0]] = weights[rows >= 0]
+        return [self._finish(scores, terms, weights, k) for scores, (terms, weights) in zip(spread @ self.rows, texts)]
+
+    def _finish(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the listed terms to the ``scores`` of common ones, where that can matter."""
+        counts = self.entry_counts[terms]
+        entries, weights = _ranges(self.entry_starts[terms], counts), np.repeat(weights, counts)
+        blocks = self.blocks[entries]
+        # No weight is negative, so the nearest are at least as near as they are by common terms.
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        most = scores.reshape(-1, BLOCK).max(1) + np.bincount(blocks, self.largest[entries] * weights, self.n_blocks)
+        open_blocks = (most >= least - 1e-5)[blocks]
+        entries, weights = entries[open_blocks], weights[open_blocks]
+        counts = self.posting_counts[entries]
+        at = _ranges(self.posting_starts[entries], counts)
+        scores = scores + np.bincount(self.examples[at], self.weights[at] * np.repeat(weights, counts), len(scores))
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return near, scores[near]
 
 
 @dataclass
@@ -89,33 +119,27 @@ class Examples:
 
     terms: list[str]
     term_weights: np.ndarray
-    postings: Postings
+    index: BlockMaxIndex
     labels: np.ndarray
     ids: list
     label_weights: tuple[float, float]
     no_terms_score: float
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine, exactly; of equal ones the first."""
-        scores = self.postings.scores(terms, weights)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-        near = np.flatnonzero((scores >= least) & (scores > 0))
-        near = near[np.argsort(-scores[near], kind="stable")][:k]
-        return near, scores[near]
+    def scores(self, texts: list[Counter], k: int) -> Iterator[tuple[float, list]]:
+        """For each text's numbered terms, the share of toxic votes and the toxic examples that voted.
 
-    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list]:
-        """Share of toxic votes, each weighed by closeness, and the toxic examples that voted."""
-        if not len(terms):
-            return self.no_terms_score, []
-        weights = ((1 + np.log(counts)) * self.term_weights[terms]).astype(np.float32)
-        weights /= max(np.linalg.norm(weights), 1e-9)
-        near, closeness = self.nearest(terms, weights, k)
-        if not len(near):
-            return self.no_terms_score, []
-        labels = self.labels[near]
-        voted = closeness ** 2 * np.where(labels == 1, self.label_weights[1], self.label_weights[0])
-        score = float((voted * labels).sum() + 0.01 * self.no_terms_score) / float(voted.sum() + 0.01)
-        return min(1.0, max(0.0, score)), [self.ids[at] for at in near[labels == 1][:3]]
+        The nearest ``k`` examples vote, each weighed by closeness.
+        """
+        vectors = []
+        for counts in texts:
+            terms = np.fromiter(counts, int, len(counts))
+            weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.term_weights[terms]
+            vectors.append((terms, (weights / max(np.linalg.norm(weights), 1e-9)).astype(np.float32)))
+        for near, closeness in self.index.nearest(vectors, k):
+            labels = self.labels[near]
+            voted = closeness ** 2 * np.where(labels == 1, self.label_weights[1], self.label_weights[0])
+            score = float((voted * labels).sum() + 0.01 * self.no_terms_score) / float(voted.sum() + 0.01)
+            yield min(1.0, max(0.0, score)), [self.ids[at] for at in near[labels == 1][:3]]
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> Examples:
@@ -153,7 +177,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> Examp
     examples = (examples.withColumn("_same", F.array(*same)).withColumn(
         "_copy", F.expr("row_number() OVER (PARTITION BY toxic, _same ORDER BY doc_id)"))
         .where("_copy = 1").drop("_same", "_copy"))
-    found = examples.select("doc_id", "toxic", "terms", "counts").orderBy("toxic", "doc_id").toArrow()
+    found = examples.select("doc_id", "toxic", "terms", "counts").orderBy(*order).toArrow()
     is_toxic = np.array(found["toxic"].to_pylist(), int)
     toxic, clean = int(is_toxic.sum()), int((1 - is_toxic).sum())
     rows = np.repeat(np.arange(len(is_toxic)), np.array(pc.list_value_length(found["terms"]).to_pylist(), int))
@@ -185,13 +209,13 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> Examp
     term_weights = idf * np.sqrt(chi)
     weights = (1 + np.log(times)) * term_weights[held]
     norms = np.sqrt(np.bincount(rows, weights ** 2, len(is_toxic)))
-    postings = Postings(held, rows, weights / np.maximum(norms, 1e-9)[rows], len(terms), len(is_toxic))
+    index = BlockMaxIndex(held, rows, weights / np.maximum(norms, 1e-9)[rows], len(terms), len(is_toxic))
     # Weigh votes so that the picked examples stand for all labelled documents.
     label_weights = totals.get(0, 0) / max(clean, 1), totals.get(1, 0) / max(toxic, 1)
     silent = [label_weights[label] * int(((norms == 0) & (is_toxic == label)).sum()) for label in (0, 1)]
     if not sum(silent):
         silent = [totals.get(0, 0), totals.get(1, 0)]
-    return Examples(terms, term_weights, postings, is_toxic, found["doc_id"].to_pylist(), label_weights,
+    return Examples(terms, term_weights, index, is_toxic, found["doc_id"].to_pylist(), label_weights,
                     silent[1] / max(sum(silent), 1e-9))
 
 
@@ -207,13 +231,12 @@ def score_texts(docs: DataFrame, examples: Examples, neighbours: int = 15) -> Da
     numbers = {term: at for at, term in enumerate(examples.terms)}
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        index, known, scores, evidence = shared.value, _KnownTerms(numbers), [], []
-        for text in batch.column("text").to_pylist():
-            found = Counter(term for word in (text or "").lower().split() for term in known[word])
-            made = index.score(np.fromiter(found, int, len(found)),
-                               np.fromiter(found.values(), float, len(found)), neighbours)
-            scores.append(made[0])
-            evidence.append(made[1])
+        known, texts, found = _KnownTerms(numbers), batch.column("text").to_pylist(), []
+        for at in range(0, len(texts), BLOCK):
+            terms = [Counter(term for word in (text or "").lower().split() for term in known[word])
+                     for text in texts[at:at + BLOCK]]
+            found.extend(shared.value.scores(terms, neighbours))
+        scores, evidence = zip(*found)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(scores, pa.float64()),
              pa.array(evidence, pa.list_(batch.schema.field("doc_id").type))], names=["doc_id", "score", "evidence"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import textwrap
 from collections import Counter
 
@@ -20,6 +21,7 @@ from fitrelay.llm.graph import components
 from fitrelay.llm.licenses import scan_licenses
 from fitrelay.llm.lines import drop_site_lines, host_of, html_lines
 from fitrelay.llm.revisits import resolve_revisits
+from fitrelay.llm.texts import Remembered, worker_state
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -178,10 +180,19 @@ def test_toxicity_finds_exact_neighbours_and_held_out_texts(spark, no_docs):
     scores = {row.doc_id: row.score for row in toxicity.score_texts(docs, examples).collect()}
     assert all((scores[at] >= 0.5) == bool(label) for at, _, label in rows[300:])
     assert scores[900] == scores[901] < 0.5
-    terms, weights = np.arange(len(examples.terms)), np.full(len(examples.terms), 0.3, np.float32)
-    near, closeness = examples.nearest(terms, weights, 10)
-    every = weights @ examples.postings
-    assert np.allclose(closeness, np.sort(every)[::-1][:10])
+    # Cosines of whole vectors, without the index.
+    def vector(text: str) -> np.ndarray:
+        counts = toxicity.count_terms(text)
+        made = np.array([(1 + np.log(counts[t])) * weight if t in counts else 0 for t, weight in zip(examples.terms, examples.term_weights)])
+        return made / np.linalg.norm(made)
+
+    numbers = {term: at for at, term in enumerate(examples.terms)}
+    asked = [text for _, text, _ in rows[300:]]
+    found = examples.index.nearest([(np.array([numbers[t] for t in toxicity.count_terms(text) if t in numbers]),
+                                     vector(text)[[numbers[t] for t in toxicity.count_terms(text) if t in numbers]]) for text in asked], 10)
+    every = np.array([vector(text) for text in asked]) @ np.array([vector(rows[at][1]) for at in examples.ids]).T
+    for (near, closeness), cosines in zip(found, every):
+        assert np.allclose(closeness, np.sort(cosines)[::-1][:10], atol=1e-5) and np.allclose(closeness, cosines[near], atol=1e-5)
     empty = toxicity.learn(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [0 <= row.score <= 1 for row in toxicity.score_texts(docs, empty).collect()] == [True] * 402
 
@@ -264,3 +275,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs, no_docs):
             columns, table = table.columns, stage(spark, table, "")
             assert table.columns == columns
         assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() >= (start is docs)
+
+
+def test_workers_remember_a_bounded_number_of_bytes():
+    known = Remembered(str.upper, limit=100_000)
+    assert all(known[str(at)] == str(at) and known[f"w{at}"] == f"W{at}" for at in range(5000))
+    assert sum(sys.getsizeof(key) + sys.getsizeof(value) for key, value in known.items()) < 100_000
+    assert worker_state(Remembered, str.lower) is worker_state(Remembered, str.lower)
+    assert worker_state(dict) == {} and not worker_state(Remembered, str.lower)
