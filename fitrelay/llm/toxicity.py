@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitrelay.llm.texts import map_texts, slices
+from fitrelay.llm.texts import Remembered, map_texts, slices
 from fitrelay.session import cut_lineage
 
 PUNCTUATION = ".,;:!?\"'()[]{}*_-"
 STEM = 5
 # Examples per block of the index, and texts compared with it at once.
-BLOCK = 64
+BLOCK = 256
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -35,18 +35,24 @@ def count_terms(text: str | None) -> Counter:
     return found
 
 
-class _KnownTerms(dict):
-    """Numbers of the known terms in a word; remembers a bounded number of words."""
+class KnownTerms:
+    """Counts the terms of texts that have a number."""
 
     def __init__(self, numbers: dict[str, int]):
-        super().__init__()
-        self.numbers = numbers
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > 300_000:
-            self.clear()
-        found = self[word] = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
-        return found
+        def both(word: str) -> int:
+            """One more than the number of a word's first term, and of its second in the upper half."""
+            return sum(numbers.get(term, -1) + 1 << 32 * at for at, term in enumerate(terms_of(word)))
+        self.words = Remembered(both)
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms in ``text``, ascending, and how often each occurs."""
+        words = Counter((text or "").lower().split())
+        pairs = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        times = np.fromiter(words.values(), np.int64, len(words))
+        terms = np.concatenate([pairs & 0xFFFFFFFF, pairs >> 32])
+        known = terms > 0
+        terms, at = np.unique(terms[known] - 1, return_inverse=True)
+        return terms, np.bincount(at, np.concatenate([times, times])[known], len(terms))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -58,14 +64,14 @@ class BlockMaxIndex:
     """The weight of each term in each example, listed by term and block of examples.
 
     Each entry (a term in a block) keeps its largest weight, so blocks without any of the
-    nearest examples are passed over.  Terms of more than an eighth of the examples are
+    nearest examples are passed over.  Terms of more than a 32nd of the examples are
     kept as full rows instead and added up for many texts at once.
     """
 
     def __init__(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_terms: int, n_examples: int):
         self.n_blocks = -(-n_examples // BLOCK)
         sizes = np.bincount(terms, minlength=n_terms)
-        common = sizes > n_examples / 8
+        common = sizes > n_examples / 32
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.rows = np.zeros((int(common.sum()), self.n_blocks * BLOCK), np.float32)
         full = common[terms]
@@ -125,15 +131,14 @@ class Examples:
     label_weights: tuple[float, float]
     no_terms_score: float
 
-    def scores(self, texts: list[Counter], k: int) -> Iterator[tuple[float, list]]:
-        """For each text's numbered terms, the share of toxic votes and the toxic examples that voted.
+    def scores(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[float, list]]:
+        """For each text's terms and their counts, the share of toxic votes and the toxic examples that voted.
 
         The nearest ``k`` examples vote, each weighed by closeness.
         """
         vectors = []
-        for counts in texts:
-            terms = np.fromiter(counts, int, len(counts))
-            weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.term_weights[terms]
+        for terms, counts in texts:
+            weights = (1 + np.log(counts)) * self.term_weights[terms]
             vectors.append((terms, (weights / max(np.linalg.norm(weights), 1e-9)).astype(np.float32)))
         for near, closeness in self.index.nearest(vectors, k):
             labels = self.labels[near]
@@ -188,10 +193,10 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> Examp
     numbers = {term: at for at, term in enumerate(terms)}
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = _KnownTerms(numbers), np.zeros(len(numbers) + 1, np.int64)
+        known, seen = KnownTerms(numbers), np.zeros(len(numbers) + 1, np.int64)
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                seen[list({term for word in set((text or "").lower().split()) for term in known[word]})] += 1
+                seen[known.count(text)[0]] += 1
                 seen[-1] += 1
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["term", "n"])
@@ -231,11 +236,9 @@ def score_texts(docs: DataFrame, examples: Examples, neighbours: int = 15) -> Da
     numbers = {term: at for at, term in enumerate(examples.terms)}
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, texts, found = _KnownTerms(numbers), batch.column("text").to_pylist(), []
+        known, texts, found = KnownTerms(numbers), batch.column("text").to_pylist(), []
         for at in range(0, len(texts), BLOCK):
-            terms = [Counter(term for word in (text or "").lower().split() for term in known[word])
-                     for text in texts[at:at + BLOCK]]
-            found.extend(shared.value.scores(terms, neighbours))
+            found.extend(shared.value.scores(map(known.count, texts[at:at + BLOCK]), neighbours))
         scores, evidence = zip(*found)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(scores, pa.float64()),
