@@ -21,11 +21,16 @@ from fitrelay.operators import delivery as dl
 from fitrelay.operators.listagg import distinct_list_agg
 from fitrelay.plans import payload as pl
 from fitrelay.plans import report as rp
+from fitrelay.plans import surveillance
 from fitrelay.plans.failures import sync_failures
+from fitrelay.plans.people import duplicate_people
+from fitrelay.plans.recovery import acknowledged_hashes, departed_employees, save_recovered
 from fitrelay.plans.sync import SyncConfig, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
-from fitrelay.session import fresh_subdir, is_folder, shared_dir
+from fitrelay.session import cut_lineage, fresh_subdir, is_folder, shared_dir
 from fitrelay.sources.exports import append_table, csv_records, export_path, write_csv_export
+from fitrelay.sources.integrity import source_integrity
+from fitrelay.sources.snapshots import SnapshotStore
 from fitrelay.sources.tables import SourceTables, read_receiver_responses, source_row_counts
 from fitrelay.streaming.acks import latest_status, start_ack_stream
 
@@ -58,6 +63,11 @@ def source_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_row_counts(_tables(spark, source_dir))
 
 
+def source_integrity_job(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Links between the source tables, with NULLs and orphans counted; orphans go to a quarantine table."""
+    return source_integrity(_tables(spark, source_dir), f"{work_root(spark, output_root, 'integrity')}/quarantine_orphans")
+
+
 def tenant_filter_job(spark: SparkSession, source_dir: str,
                       company_id=rp.DEFAULT_COMPANY_ID) -> DataFrame:
     """The company's offices (office_id, company_id, name)."""
@@ -357,7 +367,55 @@ def dry_run_preview_job(spark: SparkSession, source_dir: str,
     return result.preview
 
 
+def _deliveries(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Recorded requests with their answers, and the rows sent in them."""
+    return (spark.read.parquet(f"{source_dir}/sync_deliveries.parquet"),
+            spark.read.parquet(f"{source_dir}/sync_delivery_rows.parquet"))
+
+
 def sync_failure_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys whose latest deliveries all failed: how often, since when and how many rows they hold."""
-    return sync_failures(spark.read.parquet(f"{source_dir}/sync_deliveries.parquet"),
-                         spark.read.parquet(f"{source_dir}/sync_delivery_rows.parquet"))
+    return sync_failures(*_deliveries(spark, source_dir))
+
+
+def snapshot_recovery_job(spark: SparkSession, source_dir: str, company_id: int | None = None,
+                          version: str = "recovered", store_root: str | None = None) -> DataFrame:
+    """Rows that the receiver already took, saved as a snapshot version that a sync can compare with.
+
+    ``company_id`` limits both to one company's deliveries.
+    """
+    found = acknowledged_hashes(*_deliveries(spark, source_dir))
+    if company_id is not None:
+        found = found.where(F.col("company_id") == company_id)
+    found = cut_lineage(found, "recovered")
+    save_recovered(SnapshotStore(spark, store_root or work_root(spark, None, "recovery")), found, version)
+    return found
+
+
+def departed_employees_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees whom a company's receiver still holds although they have left its report."""
+    return departed_employees(_tables(spark, source_dir), *_deliveries(spark, source_dir))
+
+
+# --------------------------------------------------------------------------
+# Health surveillance over all companies
+# --------------------------------------------------------------------------
+
+def missing_from_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active employees whom the fitness report leaves out, with the reason."""
+    return surveillance.missing_from_report(_tables(spark, source_dir))
+
+
+def fitness_coverage_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which an employee worked without a valid fitness judgement."""
+    return surveillance.fitness_coverage_gaps(_tables(spark, source_dir))
+
+
+def yearly_health_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workers examined per company, year and risk, by gender and judgement."""
+    return surveillance.yearly_health_summary(_tables(spark, source_dir))
+
+
+def duplicate_people_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient records of people registered more than once."""
+    return duplicate_people(_tables(spark, source_dir))

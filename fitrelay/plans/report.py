@@ -291,33 +291,38 @@ def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> Data
     return exams.join(contracts, "assumption_id", "inner")
 
 
-def _backfill_values() -> list[AsofValue]:
-    return [AsofValue(c, F.col(c), ~is_missing_date(c)) for c in BACKFILLED_DATES]
+def _backfill_values(dates: list[str] = BACKFILLED_DATES) -> list[AsofValue]:
+    return [AsofValue(c, F.col(c), ~is_missing_date(c)) for c in dates]
 
 
-def exam_backfill(t: SourceTables) -> DataFrame:
-    """For every exam, each backfilled date: its own value or the latest earlier one.
+def exam_backfill(t: SourceTables, dates: list[str] = BACKFILLED_DATES, only: Column | None = None) -> DataFrame:
+    """For every exam, each of ``dates``: its own value or the latest earlier one.
 
-    Returns examination_id, patient_id, and per date column the chosen text
-    plus ``<col>_source`` (the exam id that supplied a backfilled value).  An
-    exam whose contract is missing from the extract keeps its own dates.
+    Returns examination_id, patient_id, office_id, start_date, whether the exam is
+    ``eligible`` for the report, and per date column the chosen text plus
+    ``<col>_source`` (the exam id that supplied a backfilled value).  An exam whose
+    contract is missing from the extract keeps its own dates.  ``only`` limits the exams
+    returned, not those that dates are taken from.
+
+    Exams meet their contracts once; the few columns needed are written and serve both
+    as the exams to fill and as their history.
     """
-    contracts = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id")
-    exams = t.examinations.select(
-        F.col("id").alias("examination_id"), "assumption_id", "start_date", *BACKFILLED_DATES
-    ).join(contracts, "assumption_id", "left")
+    contracts = t.assumptions.select(F.col("id").alias("assumption_id"), "patient_id", "office_id")
+    linked = cut_lineage(t.examinations.select(
+        F.col("id").alias("examination_id"), "assumption_id", "start_date", "no_show",
+        F.coalesce(eligibility(), F.lit(False)).alias("eligible"), *dates).join(contracts, "assumption_id", "left"), "exam_dates")
+    exams = linked if only is None else linked.where(only)
+    missing = F.array_contains(F.array(*map(is_missing_date, dates)), True)
     found = asof_latest_before(
-        backfill_history(t), exams.where("patient_id IS NOT NULL").select(
-            "patient_id", F.col("start_date").alias("target_time")),
-        "patient_id", "start_date", "id", _backfill_values())
-    joined = exams.join(found, (exams.patient_id == found.patient_id)
-                        & (exams.start_date == found.target_time), "left")
-    cols = [exams.examination_id, exams.patient_id]
-    for c in BACKFILLED_DATES:
-        own_missing = is_missing_date(exams[c])
-        cols.append(F.when(own_missing, found[c]["v"]).otherwise(exams[c]).alias(c))
-        cols.append(F.when(own_missing, found[c]["id"]).alias(f"{c}_source"))
-    return joined.select(*cols)
+        linked.where("no_show = 0 AND patient_id IS NOT NULL"),
+        exams.where(missing & F.col("patient_id").isNotNull()).select("patient_id", F.col("start_date").alias("target_time")),
+        "patient_id", "start_date", "examination_id", _backfill_values(dates))
+    joined = exams.join(found.withColumnsRenamed({"patient_id": "found_patient"} | {c: f"found_{c}" for c in dates}),
+                        (F.col("patient_id") == F.col("found_patient")) & (F.col("start_date") == F.col("target_time")), "left")
+    filled = [column for c in dates for column in (
+        F.when(is_missing_date(c), F.col(f"found_{c}.v")).otherwise(F.col(c)).alias(c),
+        F.when(is_missing_date(c), F.col(f"found_{c}.id")).alias(f"{c}_source"))]
+    return joined.select("examination_id", "patient_id", "office_id", "start_date", "eligible", *filled)
 
 
 # Largest number of chosen exams (one per employee) whose keys are broadcast.

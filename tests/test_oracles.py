@@ -44,6 +44,13 @@ JOBS = {
     "parse_acks": jobs.parse_acks_job,
     "response_shape_check": jobs.response_shape_check_job,
     "payload_mapping": jobs.payload_mapping_job,
+    "fitness_coverage_gaps": jobs.fitness_coverage_gaps_job,
+    "missing_from_report": jobs.missing_from_report_job,
+    "snapshot_recovery": jobs.snapshot_recovery_job,
+    "departed_employees": jobs.departed_employees_job,
+    "duplicate_people": jobs.duplicate_people_job,
+    "yearly_health_summary": jobs.yearly_health_summary_job,
+    "source_integrity": jobs.source_integrity_job,
 }
 
 STATEMENTS = names()
