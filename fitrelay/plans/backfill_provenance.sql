@@ -1,37 +1,17 @@
--- For each backfilled date of company 189's report exams, the exam that supplied it.
-WITH chosen AS (
-    SELECT * FROM (
-        SELECT e.*, a.patient_id, a.end_date AS contract_end,
-               row_number() OVER (PARTITION BY a.patient_id ORDER BY e.start_date DESC, e.id DESC) AS rn
-        FROM examinations e
-        JOIN assumptions a ON a.id = e.assumption_id
-        JOIN offices o ON o.id = a.office_id
-        WHERE o.company_id = 189 AND e.deleted_at IS NULL AND e.no_show = 0
-          AND e.result IS NOT NULL AND e.result <> '' AND e.release_date IS NOT NULL
-    ) WHERE rn = 1 AND contract_end IS NULL
-),
-hist AS (
-    SELECT e.*, a.patient_id, o.company_id
-    FROM examinations e JOIN assumptions a ON a.id = e.assumption_id
-    LEFT JOIN offices o ON o.id = a.office_id
-    WHERE e.no_show = 0
-),
-cells AS (
-    SELECT patient_id, start_date, 'expiration_date' AS column_name, expiration_date AS v FROM chosen
-    UNION ALL SELECT patient_id, start_date, 'transmission_date', transmission_date FROM chosen
-    UNION ALL SELECT patient_id, start_date, 'result_file_date', result_file_date FROM chosen
+-- For each date that company 189's report takes from an earlier exam, that exam.
+WITH dates AS (
+    SELECT e.id, e.start_date, e.no_show, a.patient_id, o.company_id, column_name,
+           nullif(nullif(day, '0000-00-00'), '0000-00-00 00:00:00') AS day
+    FROM examinations e
+    JOIN assumptions a ON a.id = e.assumption_id
+    LEFT JOIN offices o ON o.id = a.office_id,
+    LATERAL (SELECT unnest(['expiration_date', 'transmission_date', 'result_file_date']) AS column_name,
+                    unnest([e.expiration_date, e.transmission_date, e.result_file_date]) AS day)
 ),
 sources AS (
-    SELECT c.patient_id, c.column_name,
-        (SELECT h.id FROM hist h
-         WHERE h.patient_id = c.patient_id AND h.start_date < c.start_date
-           AND CASE c.column_name WHEN 'expiration_date' THEN h.expiration_date
-                                  WHEN 'transmission_date' THEN h.transmission_date
-                                  ELSE h.result_file_date END NOT IN ('0000-00-00', '0000-00-00 00:00:00')
-         ORDER BY h.start_date DESC, h.id DESC LIMIT 1) AS source_examination_id
-    FROM cells c
-    WHERE c.v IS NULL OR c.v IN ('0000-00-00', '0000-00-00 00:00:00')
+    SELECT patient_id, column_name, start_date AS visited, max(id) AS id, arg_max(company_id, id) AS company_id
+    FROM dates WHERE no_show = 0 AND day IS NOT NULL GROUP BY ALL
 )
-SELECT s.patient_id, s.column_name, s.source_examination_id,
-       coalesce(h.company_id <> 189, true) AS other_company
-FROM sources s JOIN hist h ON h.id = s.source_examination_id
+SELECT d.patient_id, d.column_name, s.id AS source_examination_id, s.company_id IS DISTINCT FROM 189 AS other_company
+FROM {latest_valid_exam} v JOIN dates d ON d.id = v.examination_id AND d.day IS NULL
+ASOF JOIN sources s ON s.patient_id = d.patient_id AND s.column_name = d.column_name AND d.start_date > s.visited

@@ -4,9 +4,9 @@ One run, in order of its actions:
 
 1. read the sync state (latest run row of the key) and the snapshot it points
    to, or a chosen ``compare_version``;
-2. materialise the fingerprinted report once (a written table in the run
-   folder), so the export and the diff see the same rows;
-3. write the full CSV export (dry runs included);
+2. write the fingerprinted report once, so the export and the diff see the same
+   rows; repeated runs of one report share that table;
+3. write the full CSV export and log where it went (dry runs included);
 4. pending rows = report rows whose fingerprint was never delivered; take the
    first ``max_rows`` by position (``None``: all of them) and write them;
 5. a dry run stops here and returns the request it would send;
@@ -21,7 +21,7 @@ One run, in order of its actions:
    (delivery is at least once).
 
 Rows cross into Python only inside the delivery tasks; the driver receives
-counts, the failed keys of the run and the run summary.
+counts and the run summary.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ from fitrelay.operators.delivery import (
     send_requests)
 from fitrelay.plans.payload import payload_item, with_fingerprint
 from fitrelay.schemas import REPORT_COLUMNS, RUN_SCHEMA, SNAPSHOT_SCHEMA
+from fitrelay.sources.export_log import ExportLog
 from fitrelay.sources.exports import append_table, csv_records, export_path, write_csv_export
-from fitrelay.sources.history import RunHistory, RunRecord
+from fitrelay.sources.history import RunHistory, RunRecord, row_with_keys
 from fitrelay.sources.snapshots import SnapshotStore, new_version_name
 
 log = logging.getLogger(__name__)
@@ -79,26 +81,24 @@ class SyncResult:
     count: int
     status: str
     success: bool
-    failed_keys: list[str | None] = field(default_factory=list)
+    failed: DataFrame | None = None
     acknowledged: int = 0
     current_version: str | None = None
     export_path: str | None = None
     status_code: int | None = None
     preview: DataFrame | None = None
 
-    def as_row(self) -> tuple:
-        return (self.execution_id, self.dry_run, self.compared_to, self.total_rows,
-                self.total_changed_rows, self.count, self.status, self.success,
-                list(self.failed_keys))
+    @property
+    def failed_keys(self) -> list[str | None]:
+        """Keys that failed, NULL first; reading them collects them."""
+        keys = [] if self.failed is None else [row[0] for row in self.failed.collect()]
+        return sorted(keys, key=lambda key: (key is not None, key or ""))
 
 
 def results_frame(spark: SparkSession, results: list[SyncResult]) -> DataFrame:
     """Run results as a DataFrame with the run-summary columns."""
-    return spark.createDataFrame([r.as_row() for r in results], RUN_SCHEMA)
-
-
-def _sorted_keys(keys: list[str | None]) -> list[str | None]:
-    return sorted(keys, key=lambda k: (k is not None, k or ""))
+    rows = [row_with_keys(spark, vars(result), result.failed, RUN_SCHEMA) for result in results]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def _materialise(df: DataFrame, path: str, **metrics) -> DataFrame | tuple[DataFrame, dict]:
@@ -116,6 +116,13 @@ def _materialise(df: DataFrame, path: str, **metrics) -> DataFrame | tuple[DataF
     return df.sparkSession.read.parquet(path)
 
 
+def _fingerprinted(report: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """The report with fingerprints as a written table, and its number of rows."""
+    cols = ["patient_id", "position"] + [n for n, _ in REPORT_COLUMNS]
+    hashed, seen = _materialise(with_fingerprint(report.select(*cols)), path, rows=F.count(F.lit(1)))
+    return hashed, seen["rows"]
+
+
 def run_sync(
     spark: SparkSession,
     report: DataFrame,
@@ -126,31 +133,37 @@ def run_sync(
 ) -> SyncResult:
     """Run one sync cycle of ``report`` (patient_id, position and the report columns)."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    hashed, total_rows = _fingerprinted(report, f"{_run_dir(config, execution_id, run_time)}/report")
+    return _sync(spark, hashed, total_rows, config, execution_id, run_time, before_commit)
+
+
+def _run_dir(config: SyncConfig, execution_id: str, run_time: dt.datetime | None = None) -> str:
+    return f"{config.store_root.rstrip('/')}/runs/{new_version_name(execution_id, run_time)}"
+
+
+def _sync(spark: SparkSession, hashed: DataFrame, total_rows: int, config: SyncConfig, execution_id: str,
+          run_time: dt.datetime, before_commit: Callable[[], None] | None = None) -> SyncResult:
+    """One cycle of a report that is fingerprinted and written."""
     root = config.store_root.rstrip("/")
-    run_dir = f"{root}/runs/{new_version_name(execution_id, run_time)}"
+    run_dir = _run_dir(config, execution_id, run_time)
     history = RunHistory(spark, root)
     store = SnapshotStore(spark, root)
 
     state = history.current_state(config.sync_key)
     stored_version = state["current_version"] if state else None
     compared_to = config.compare_version or stored_version
-    previous = store.read(compared_to)
+    pending = ch.changeset(hashed, store.read(compared_to))
 
-    cols = ["patient_id", "position"] + [n for n, _ in REPORT_COLUMNS]
-    delivered = ch.delivered_hashes(previous).withColumn("_seen", F.lit(True))
-    flagged = with_fingerprint(report.select(*cols)).join(delivered, "_hash", "left")
-    flagged, seen = _materialise(
-        flagged.select(*cols, "_hash", F.coalesce("_seen", F.lit(False)).alias("_seen")),
-        f"{run_dir}/report", rows=F.count(F.lit(1)), pending=F.count_if(~F.col("_seen")))
-    total_rows, changed = seen["rows"], seen["pending"]
-    hashed = flagged.drop("_seen")
     csv_path = write_csv_export(csv_records(hashed, REPORT_COLUMNS, "position"),
                                 export_path(root, execution_id, run_time))
+    ExportLog(spark, root).append(config.sync_key, execution_id, config.dry_run, csv_path, total_rows, run_time)
 
-    pending = flagged.where(~F.col("_seen")).drop("_seen")
     sent, seen = _materialise(ch.capped_batch(pending, config.max_rows), f"{run_dir}/sent",
                               rows=F.count(F.lit(1)))
     count = seen["rows"]
+    # Of a batch below the cap nothing was left out; else fingerprints alone are counted.
+    capped = config.max_rows is not None and count >= config.max_rows
+    changed = pending.select("_hash").count() if capped else count
 
     def result(status: str, **kw) -> SyncResult:
         return SyncResult(execution_id=execution_id, dry_run=config.dry_run,
@@ -209,7 +222,8 @@ def run_sync(
     failed_df = (acks.where(~F.col("succeeded")).select("tax_id_code")
                  .unionByName(unacked_keys.select(F.col("fiscal_code").alias("tax_id_code")))
                  .distinct())
-    failed = _sorted_keys([r.tax_id_code for r in failed_df.collect()])
+    failed, seen = _materialise(failed_df, f"{run_dir}/failed", rows=F.count(F.lit(1)))
+    failed_count = seen["rows"]
 
     # The next snapshot is the compared version's delivered rows plus the newly
     # acknowledged fingerprints (sent rows were pending, so none of them is
@@ -238,12 +252,12 @@ def run_sync(
 
     if before_commit is not None:
         before_commit()
-    status = "partial_failure" if failed else "success"
+    status = "partial_failure" if failed_count else "success"
     log.info("run %s: %d acknowledged, %d failed keys, committing version %s", execution_id,
-             acked_count, len(failed), version)
+             acked_count, failed_count, version)
     history.append(RunRecord(config.sync_key, execution_id, version, run_time, status,
                              total_rows, changed, count, status_code, failed))
-    return result(status, failed_keys=failed, acknowledged=acked_count,
+    return result(status, failed=failed, acknowledged=acked_count,
                   current_version=version, status_code=status_code)
 
 
@@ -258,15 +272,14 @@ def incremental_sync(
 
     Returns one tuple per run: (run_number, pending_before, sent,
     acknowledged, status).  Failing rows stay pending and keep their place.
-    The report is materialised once and shared by every run.
+    The report is fingerprinted and written once; every run reads that table.
     """
-    root = config.store_root.rstrip("/")
-    report = _materialise(report, f"{root}/runs/{new_version_name(execution_prefix)}-input")
+    hashed, total_rows = _fingerprinted(report, f"{_run_dir(config, execution_prefix)}-input")
     out = []
     n = 0
     while max_runs is None or n < max_runs:
         n += 1
-        res = run_sync(spark, report, config, f"{execution_prefix}-{n}")
+        res = _sync(spark, hashed, total_rows, config, f"{execution_prefix}-{n}", dt.datetime.now(dt.timezone.utc))
         out.append((n, res.total_changed_rows, res.count, res.acknowledged, res.status))
         if res.count == 0 or res.acknowledged == 0:
             break

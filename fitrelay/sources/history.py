@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +53,23 @@ class RunRecord:
     last_changed_rows: int
     last_returned_rows: int
     last_status_code: int | None = None
-    last_failed_keys: list[str | None] = field(default_factory=list)
+    failed: DataFrame | None = None
     last_error: str | None = None
 
 
+def row_with_keys(spark: SparkSession, values: dict, failed: DataFrame | None, schema: T.StructType) -> DataFrame:
+    """One row of ``schema``: ``values``, and the keys in ``failed(tax_id_code)`` as its array column.
+
+    Keys are sorted, NULL first.  Spark puts them into the row; the driver never holds them.
+    """
+    keys = next(field.name for field in schema if isinstance(field.dataType, T.ArrayType))
+    if failed is None:
+        return spark.createDataFrame([tuple((values | {keys: []})[name] for name in schema.names)], schema)
+    row = failed.agg(F.sort_array(F.collect_list(F.struct("tax_id_code"))).getField("tax_id_code").alias(keys))
+    return row.select(*[F.col(keys) if field.name == keys else F.lit(values[field.name]).cast(field.dataType).alias(field.name)
+                        for field in schema])
+
+
 class RunHistory:
     """The run-history table at ``<root>/run_history`` (Parquet, append only)."""
 
@@ -65,12 +78,8 @@ class RunHistory:
         self.path = f"{root.rstrip('/')}/run_history"
 
     def append(self, record: RunRecord) -> None:
-        row = (record.sync_key, record.execution_id, record.current_version, record.last_run_at,
-               record.last_status, record.last_total_rows, record.last_changed_rows,
-               record.last_returned_rows, record.last_status_code,
-               list(record.last_failed_keys), record.last_error, time.time_ns())
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self.path)
+        values = {name: getattr(record, name, None) for name in HISTORY_SCHEMA.names} | {"append_seq": time.time_ns()}
+        row_with_keys(self.spark, values, record.failed, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def rows(self) -> DataFrame:
         try:

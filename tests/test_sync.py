@@ -9,8 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fitrelay.plans.sync import DeliveryError, SyncConfig, incremental_sync, run_sync
+from fitrelay.plans.sync import DeliveryError, SyncConfig, incremental_sync, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
+from fitrelay.sources.export_log import ExportError, ExportLog
 from fitrelay.sources.history import RunHistory
 from fitrelay.sources.snapshots import SnapshotStore
 
@@ -141,14 +142,14 @@ def test_key_both_accepted_and_rejected(spark, scratch):
 
 def test_backlog_drains_in_capped_runs(spark, scratch):
     keys = [f"K{i:02d}" for i in range(45)]
-    runs = incremental_sync(spark, report(spark, keys), config(scratch), "drain")
+    runs = incremental_sync(spark, report(spark, keys), config(scratch, max_rows=20), "drain")
     assert [r[2] for r in runs] == [20, 20, 5, 0]
     assert [r[4] for r in runs] == ["success", "success", "success", "no_changes"]
 
 
 def test_failing_head_blocks_later_rows(spark, scratch):
     keys = [None] * 20 + ["K1"]
-    runs = incremental_sync(spark, report(spark, keys), config(scratch), "block")
+    runs = incremental_sync(spark, report(spark, keys), config(scratch, max_rows=20), "block")
     assert [(r[2], r[3]) for r in runs] == [(20, 0)]
 
 
@@ -210,3 +211,25 @@ def test_snapshot_versions_are_deltas_and_chains_are_cut(spark, scratch):
     assert spark.read.parquet(f"{scratch}/snapshots/compacted/rows").count() == 7
     assert sorted(r.fiscal_code for r in short.read("compacted").collect()) == keys
     assert store.read(latest).count() == 7
+
+
+def test_every_run_logs_its_export(spark, scratch):
+    rep = report(spark, ["K1", 'K"2', None], surnames={1: 'two\nlines, "quoted"'})
+    run_sync(spark, rep, config(scratch, dry_run=True), "dry")
+    with pytest.raises(DeliveryError):
+        run_sync(spark, rep, config(scratch, transport=receiver(status=500)), "down")
+    run_sync(spark, rep, config(scratch), "good")
+    log = ExportLog(spark, scratch)
+    found = {row.execution_id: (row.dry_run, row.record_count, row.committed) for row in log.rows().collect()}
+    assert found == {"dry": (True, 3, False), "down": (False, 3, False), "good": (False, 3, True)}
+    assert len({row.export_path for row in log.rows().collect()}) == 3
+    log.check()
+    log.append("company:1", "odd", False, log.rows().first().export_path, 9, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    with pytest.raises(ExportError):
+        log.check(dt.datetime(2029, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def test_failed_keys_reach_results_and_history_as_rows(spark, scratch):
+    res = run_sync(spark, report(spark, ["K2", None, "K1", "K3"]), config(scratch, transport=receiver(lambda key: key == "K3")), "e1")
+    assert results_frame(spark, [res, res]).select("failed_keys", "count").collect() == [([None, "K1", "K2"], 4)] * 2
+    assert state(spark, scratch)["last_failed_keys"] == [None, "K1", "K2"]
