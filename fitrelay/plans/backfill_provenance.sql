@@ -9,7 +9,7 @@ WITH dates AS (
                     unnest([e.expiration_date, e.transmission_date, e.result_file_date]) AS day)
 ),
 sources AS (
-    SELECT patient_id, column_name, start_date AS visited, max(id) AS id, arg_max(company_id, id) AS company_id
+    SELECT patient_id, column_name, start_date AS visited, max(id) AS id, arg_max_null(company_id, id) AS company_id
     FROM dates WHERE no_show = 0 AND day IS NOT NULL GROUP BY ALL
 )
 SELECT d.patient_id, d.column_name, s.id AS source_examination_id, s.company_id IS DISTINCT FROM 189 AS other_company

@@ -11,8 +11,9 @@ Parquet filter pushdown and column pruning still reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,12 +44,30 @@ def apply_declared_schema(df: DataFrame, schema: T.StructType, table: str) -> Da
     return df.select(*cols)
 
 
+def unreadable_values(raw: DataFrame, schema: T.StructType) -> Column:
+    """Number of values in ``raw`` that do not convert to their declared type.
+
+    Only columns stored with another type are read for it.
+    """
+    stored = {field.name.lower(): field for field in raw.schema}
+    total = F.lit(0)
+    for declared in schema:
+        field = stored[declared.name.lower()]
+        if field.dataType != declared.dataType:
+            value = raw[field.name]
+            total = total + F.count_if(value.isNotNull() & value.try_cast(declared.dataType).isNull())
+    return total
+
+
 def read_parquet_table(spark: SparkSession, location: str, table: str,
                        schema: T.StructType | None = None) -> DataFrame:
     """One table of a Parquet extract folder, with its declared schema."""
     schema = schema or SOURCE_SCHEMAS[table]
-    raw = spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet")
-    return apply_declared_schema(raw, schema, table)
+    return apply_declared_schema(_stored_table(spark, location, table), schema, table)
+
+
+def _stored_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet")
 
 
 @dataclass
@@ -67,6 +86,7 @@ class JdbcSource:
     id_bounds: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One table with the types that the database gives its columns."""
         schema = SOURCE_SCHEMAS[table]
         select_list = ", ".join(
             f"CAST({f.name} AS CHAR) AS {f.name}"
@@ -83,7 +103,7 @@ class JdbcSource:
             reader = (reader.option("partitionColumn", "id").option("lowerBound", str(low))
                       .option("upperBound", str(high))
                       .option("numPartitions", str(self.num_partitions)))
-        return apply_declared_schema(reader.load(), schema, table)
+        return reader.load()
 
 
 class SourceTables:
@@ -101,12 +121,15 @@ class SourceTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            if isinstance(self.location, JdbcSource):
-                self._cache[table] = self.location.read(self.spark, table)
-            else:
-                self._cache[table] = read_parquet_table(self.spark, self.location, table)
+            self._cache[table] = apply_declared_schema(self.stored(table), SOURCE_SCHEMAS[table], table)
         return self._cache[table]
 
+    def stored(self, table: str) -> DataFrame:
+        """A table as it is stored, before its declared types are applied."""
+        if isinstance(self.location, JdbcSource):
+            return self.location.read(self.spark, table)
+        return _stored_table(self.spark, self.location, table)
+
     def row_count(self, table: str) -> int:
         """Rows of a table, counted once per instance.
 
@@ -145,16 +168,15 @@ def read_receiver_responses(spark: SparkSession, location: str) -> DataFrame:
 def source_row_counts(tables: SourceTables, names: list[str] | None = None) -> DataFrame:
     """Rows read per source table, soft-deleted and repeated rows included.
 
-    Each count is a separate aggregate over a full scan; the union of the
-    eleven one-row results is tiny.
+    Reading the result fails if a table holds a value that does not convert to its
+    declared type; the same scan counts those.  The union of the one-row results is tiny.
     """
-    names = names or REPORT_TABLES
-    parts = [
-        tables[name].agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        for name in names
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = []
+    for name in names or REPORT_TABLES:
+        tables[name]  # fails if a declared column is missing
+        stored = tables.stored(name)
+        counts = stored.agg(F.count(F.lit(1)).alias("rows"), unreadable_values(stored, SOURCE_SCHEMAS[name]).alias("unreadable"))
+        problem = F.concat(F.col("unreadable").cast("string"), F.lit(f" values of table {name} do not have their declared type"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.when(
+            F.col("unreadable") > 0, F.raise_error(problem).cast("long")).otherwise(F.col("rows")).alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
