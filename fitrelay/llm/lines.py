@@ -48,8 +48,9 @@ def drop_site_lines(pages: DataFrame, site: str, max_ratio: float = 0.1, min_pag
               .groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
     totals = pages.groupBy(name.alias("site")).agg(F.count("*").alias("total"))
     common = cut_lineage(counts.join(totals, "site").where(F.col("pages") > max_ratio * F.col("total"))
-                         .groupBy(F.col("site").alias("_site")).agg(F.collect_list("line").alias("_common")), "lines")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_common", _line_key(line))), "\n")
-    return (pages.withColumn("_site", name).join(common, "_site", "left")
-            .withColumn("text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(kept))
-            .select(*pages.columns))
+                         .groupBy("site").agg(F.collect_list("line").alias("common")), "lines")
+    text = F.col("page.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("common", _line_key(line))), "\n")
+    shown = F.when(F.col("common").isNull(), text).otherwise(kept)
+    return (pages.select(F.struct("*").alias("page"), name.alias("site")).join(common, "site", "left")
+            .select(*[(shown if column == "text" else F.col("page")[column]).alias(column) for column in pages.columns]))

@@ -153,8 +153,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     gaps before or between pieces.
     """
     spark = pieces.sparkSession
-    pieces = cut_lineage(pieces.withColumns({"_part": F.spark_partition_id(),
-                                             "_row": F.monotonically_increasing_id()}), "pieces")
+    columns = pieces.columns
+    pieces = cut_lineage(pieces.select(F.struct("*").alias("_piece"), "length", F.spark_partition_id().alias("_part"),
+                                       F.monotonically_increasing_id().alias("_row")), "pieces")
     parts = pieces.groupBy("length", "_part").agg(F.count("*").alias("count"))
     counts = {row["length"]: row["count"]
               for row in parts.groupBy("length").agg(F.sum("count").alias("count")).collect()}
@@ -179,6 +180,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     inside = F.col("_number") - F.col("_from")
     return (numbered.join(F.broadcast(slots), "length")
             .where((F.col("_number") >= F.col("_from")) & (F.col("_number") < F.col("_to")))
-            .withColumns({"sequence_id": F.col("_sequence") + F.floor(inside / F.col("_each")),
-                          "offset": F.col("_offset") + inside % F.col("_each") * F.col("length")})
-            .select(*[c for c in pieces.columns if c not in ("_part", "_row")], "sequence_id", "offset"))
+            .select(*[F.col("_piece")[column].alias(column) for column in columns],
+                    (F.col("_sequence") + F.floor(inside / F.col("_each"))).alias("sequence_id"),
+                    (F.col("_offset") + inside % F.col("_each") * F.col("length")).alias("offset")))

@@ -8,10 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fitrelay.llm.texts import map_texts
+from fitrelay.session import cut_lineage
+
 _SYMBOLS = re.compile(r"[#*$%&|<>]+")
 FACTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouts")
 
@@ -35,7 +39,10 @@ def facts_of(text: str | None) -> tuple[int, ...]:
             len(lines), text.count("!"))
 
 
-@F.pandas_udf(StructType([StructField(name, LongType()) for name in FACTS]))
+FACT_TYPE = StructType([StructField(name, LongType()) for name in FACTS])
+
+
+@F.pandas_udf(FACT_TYPE)
 def text_facts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([facts_of(text) for text in texts], columns=FACTS, dtype="int64")
 
@@ -125,13 +132,24 @@ def judge(with_facts: DataFrame, model: RuleModel) -> DataFrame:
             .withColumn("kept", F.col("good_probability") >= 0.5))
 
 
+def with_facts(docs: DataFrame) -> DataFrame:
+    """``text`` with its ``facts``, and all other columns of ``docs`` as ``row``."""
+    docs = docs.select(F.struct(*[name for name in docs.columns if name != "text"]).alias("row"), "text")
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts = zip(*map(facts_of, batch.column("text").to_pylist()))
+        facts = pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in counts], names=FACTS)
+        return pa.RecordBatch.from_arrays([*batch.columns, facts], names=["row", "text", "facts"])
+
+    return map_texts(docs, StructType([*docs.schema, StructField("facts", FACT_TYPE)]), count)
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` judged good, with their columns unchanged.
 
-    Counts votes over all texts first, then filters in a second pass, so texts
-    are never shuffled.  NULL and short texts go.
+    Every text is looked at once and written with its facts, as votes must be counted
+    over all texts before the first can be judged.  Texts are never shuffled.  NULL and
+    short texts go.
     """
-    names = docs.columns
-    held = docs.select(F.struct(*names).alias("row"), text_facts("text").alias("facts"))
-    model = fit_rules(vote_counts(docs.select(text_facts("text").alias("facts"))))
-    return judge(held, model).where("kept").select("row.*")
+    held = cut_lineage(with_facts(docs), "text_facts")
+    return judge(held, fit_rules(vote_counts(held))).where("kept").select("row.*", "text").select(*docs.columns)

@@ -31,7 +31,7 @@ def _tag(headers: str) -> Column:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each "not modified" capture the body and headers of its original.
 
-    ``captures`` has ``record_id`` (unique), ``url``, ``fetched_at``, ``status``,
+    ``captures`` has ``record_id``, ``url``, ``fetched_at``, ``status``,
     ``headers`` (names in lower case) and ``payload``.  A capture with status 304
     refers to the latest full response (status 200) of the same canonical URL
     fetched strictly earlier; equal times are settled by the larger id.  If the
@@ -42,7 +42,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     Returns all captures with ``canonical_url``, ``refers_to``, ``resolution``
     (``full``, ``resolved``, ``changed`` or ``no_original``), ``headers`` and
     ``payload``; the last two stay as captured unless resolved.  Captures without
-    URL or time have no original.
+    URL or time have no original.  Repeated rows stay as often as they came.
 
     The search works on ids and times alone, first within a day of a URL and then
     over its days, so a URL fetched very often does not fill one task.
@@ -61,10 +61,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
                       "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     found = (slim.withColumn("same_day", same_day).where("status = 304")
              .join(days, ["canonical_url", "day"], "left")
-             .select("record_id", F.coalesce("same_day", "before")["record_id"].alias("refers_to")))
+             .select("record_id", F.coalesce("same_day", "before")["record_id"].alias("refers_to")).distinct())
 
     originals = captures.where("status = 200").select(
-        F.col("record_id").alias("refers_to"), F.col("headers").alias("old_headers"), F.col("payload").alias("old_payload"))
+        F.col("record_id").alias("refers_to"), F.col("headers").alias("old_headers"), F.col("payload").alias("old_payload")).dropDuplicates(["refers_to"])
     revisits = (captures.where("status = 304").join(found, "record_id", "left")
                 .join(originals, "refers_to", "left"))
     same = F.coalesce(_tag("headers") == _tag("old_headers"),

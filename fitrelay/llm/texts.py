@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Bytes of text worked on at once; one longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
@@ -59,7 +60,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start)
 
 
-def map_texts(df: DataFrame, schema: str,
+def map_texts(df: DataFrame, schema: str | StructType,
               function: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> DataFrame:
     """Apply ``function`` to bounded slices of ``df``, which must hold a ``text`` column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

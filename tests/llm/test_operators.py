@@ -233,7 +233,9 @@ def test_revisits(spark):
         (5, "http://a.org/x?a=2&b=1", at(50), 304, tag, None), (6, "http://a.org/x?a=2&b=1", at(51), 304, None, None),
         (7, None, at(5), 304, tag, None), (8, "http://a.org/x", None, None, None, None),
     ]
-    found = {row.record_id: row for row in resolve_revisits(spark.createDataFrame(captures, schema)).collect()}
+    rows = resolve_revisits(spark.createDataFrame([*captures, captures[0], captures[1]], schema)).collect()
+    assert len(rows) == 10 and resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+    found = {row.record_id: row for row in rows}
     assert {at: row.resolution for at, row in found.items()} == {
         1: "full", 2: "resolved", 3: "no_original", 4: "full", 5: "changed", 6: "resolved", 7: "no_original", 8: "full"}
     assert found[2].payload == "old" and found[6].payload == "new" and found[5].refers_to == 4
@@ -270,10 +272,11 @@ def test_whole_licence_texts_and_wrapped_headers(spark):
 
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs):
     for start in (docs, no_docs):
-        table = start.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+        table = start.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"),
+                             *[F.lit("own").alias(name) for name in ("key", "copy", "common", "site", "page", "row", "facts", "_part", "_row")])
         for _, stage in corpus_pipeline.STAGES[:-1]:
             columns, table = table.columns, stage(spark, table, "")
-            assert table.columns == columns
+            assert table.columns == columns and table.where("key <> 'own' OR copy <> 'own' OR site <> 'own' OR facts <> 'own'").count() == 0
         assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() >= (start is docs)
 
 
