@@ -30,9 +30,9 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     marked = near_duplicates(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"))
     chosen = marked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id.key").distinct()
     # Of fully repeated rows, which share a key, the first stays.
-    return (docs.withColumn("key", key).join(chosen, "key")
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(chosen, "key")
             .withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY key)"))
-            .where("copy = 1").select(*docs.columns))
+            .where("copy = 1").select("row.*"))
 
 
 def passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
