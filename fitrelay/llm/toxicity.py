@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,11 @@ class KnownTerms:
     def __init__(self, numbers: dict[str, int]):
         def both(word: str) -> int:
             """One more than the number of a word's first term, and of its second in the upper half."""
-            return sum(numbers.get(term, -1) + 1 << 32 * at for at, term in enumerate(terms_of(word)))
+            terms = terms_of(word)
+            if not terms:
+                return 0
+            first = numbers.get(terms[0], -1) + 1
+            return first if len(terms) == 1 else first | numbers.get(terms[1], -1) + 1 << 32
         self.words = Remembered(both)
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +136,11 @@ class Examples:
     label_weights: tuple[float, float]
     no_terms_score: float
 
+    @cached_property
+    def known(self) -> KnownTerms:
+        """Made once in each worker, so that it remembers words from task to task."""
+        return KnownTerms({term: at for at, term in enumerate(self.terms)})
+
     def scores(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[float, list]]:
         """For each text's terms and their counts, the share of toxic votes and the toxic examples that voted.
 
@@ -233,12 +243,11 @@ def score_texts(docs: DataFrame, examples: Examples, neighbours: int = 15) -> Da
     size and is sent to every executor.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)
-    numbers = {term: at for at, term in enumerate(examples.terms)}
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, texts, found = KnownTerms(numbers), batch.column("text").to_pylist(), []
+        texts, found = batch.column("text").to_pylist(), []
         for at in range(0, len(texts), BLOCK):
-            found.extend(shared.value.scores(map(known.count, texts[at:at + BLOCK]), neighbours))
+            found.extend(shared.value.scores(map(shared.value.known.count, texts[at:at + BLOCK]), neighbours))
         scores, evidence = zip(*found)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(scores, pa.float64()),
