@@ -253,7 +253,7 @@ def fitness_expiring_soon_job(spark: SparkSession, source_dir: str,
 def collated_sort_job(spark: SparkSession, source_dir: str,
                       company_id=rp.DEFAULT_COMPANY_ID) -> DataFrame:
     """Report order: collated surname, then patient id."""
-    return rp.collated_positions(fitness_report_job(spark, source_dir, company_id))
+    return rp.collated_positions(_tables(spark, source_dir), company_id)
 
 
 def hashed_report_job(spark: SparkSession, source_dir: str,
@@ -277,7 +277,9 @@ def payload_mapping_job(spark: SparkSession, source_dir: str,
 def unsendable_rows_job(spark: SparkSession, source_dir: str,
                         company_id=rp.DEFAULT_COMPANY_ID) -> DataFrame:
     """Report rows whose business key is missing, empty or shared."""
-    return rp.unsendable_rows(fitness_report_job(spark, source_dir, company_id))
+    # Two narrow columns, read by the count of keys and by its join.
+    return rp.unsendable_rows(cut_lineage(rp.report_people(_tables(spark, source_dir), company_id)
+                                          .select("patient_id", "fiscal_code"), "business_keys"))
 
 
 def request_envelope_job(spark: SparkSession, source_dir: str,

@@ -230,16 +230,17 @@ def latest_exam_per_patient(candidates: DataFrame, keys: list[str]) -> DataFrame
     return latest_per_key(candidates, keys, ["start_date", "id"])
 
 
-def _with_details(t: SourceTables, chosen: DataFrame, broadcast_chosen: bool) -> DataFrame:
-    """Add doctor, texts and dates to chosen exams; no other exam's texts leave the scan.
+def _with_details(t: SourceTables, chosen: DataFrame, broadcast_chosen: bool,
+                  columns: list[str] = _DETAIL_COLS) -> DataFrame:
+    """Add ``columns`` (doctor, texts and dates) to chosen exams; no other exam's texts leave the scan.
 
     Of an exam stored more than once, the greatest values count.
     """
     exams = t.examinations.where(eligibility()).select(
-        "id", "assumption_id", F.struct("start_date", *_DETAIL_COLS).alias("_details"))
+        "id", "assumption_id", F.struct("start_date", *columns).alias("_details"))
     found = (exams.join(F.broadcast(chosen) if broadcast_chosen else chosen, ["id", "assumption_id"])
              .groupBy(*chosen.columns).agg(F.max("_details").alias("_details")))
-    return found.select(*chosen.columns, *[F.col("_details")[c].alias(c) for c in _DETAIL_COLS])
+    return found.select(*chosen.columns, *[F.col("_details")[c].alias(c) for c in columns])
 
 
 def latest_per_key_report(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
@@ -271,7 +272,8 @@ def active_employment(t: SourceTables) -> DataFrame:
 # Backfill
 # --------------------------------------------------------------------------
 
-def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> DataFrame:
+def backfill_history(t: SourceTables, patients: DataFrame | None = None,
+                     dates: list[str] = BACKFILLED_DATES) -> DataFrame:
     """Attended exams of every company and state, with their patient.
 
     With ``patients`` (a checked-small frame of ``patient_id``), only those
@@ -287,7 +289,7 @@ def backfill_history(t: SourceTables, patients: DataFrame | None = None) -> Data
         if contracts.count() <= BROADCAST_MAX_CONTRACTS:
             contracts = F.broadcast(contracts)
     exams = t.examinations.where(F.col("no_show") == 0).select(
-        "id", "assumption_id", "start_date", *BACKFILLED_DATES)
+        "id", "assumption_id", "start_date", *dates)
     return exams.join(contracts, "assumption_id", "inner")
 
 
@@ -337,13 +339,14 @@ def _fits_broadcast(checkpointed: DataFrame) -> bool:
     return checkpointed.count() <= BROADCAST_MAX_TARGETS
 
 
-def _apply_backfill(chosen: DataFrame, found: DataFrame, join_cols: list[str]) -> DataFrame:
+def _apply_backfill(chosen: DataFrame, found: DataFrame, join_cols: list[str],
+                    dates: list[str] = BACKFILLED_DATES) -> DataFrame:
     """Replace missing dates of ``chosen`` with the found (t, id, v) structs."""
-    found = found.select(*join_cols, *[F.col(c).alias(f"_found_{c}") for c in BACKFILLED_DATES])
+    found = found.select(*join_cols, *[F.col(c).alias(f"_found_{c}") for c in dates])
     joined = chosen.join(found, join_cols, "left")
     out = []
     for c in chosen.columns:
-        if c in BACKFILLED_DATES:
+        if c in dates:
             missing = is_missing_date(F.col(c))
             out.append(F.when(missing, F.col(f"_found_{c}.v")).otherwise(F.col(c)).alias(c))
             out.append(F.when(missing, F.col(f"_found_{c}.id")).alias(f"{c}_source"))
@@ -412,19 +415,21 @@ def _report_columns(t: SourceTables, chosen: DataFrame, exam_ids: DataFrame | No
     )
 
 
-def _chosen_and_filled(t: SourceTables, company_id) -> tuple[DataFrame, DataFrame, bool]:
-    """(written chosen exams, backfilled chosen exams, whether their keys fit a broadcast)."""
+def _chosen_and_filled(t: SourceTables, company_id, columns: list[str] = _DETAIL_COLS
+                       ) -> tuple[DataFrame, DataFrame, bool]:
+    """(written chosen exams, the same with ``columns`` and dates backfilled, whether their keys fit a broadcast)."""
+    dates = [c for c in columns if c in BACKFILLED_DATES]
     chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
     # One row per active employee, read by the backfill, its result and the
     # test lists: written once.
     chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     fits = _fits_broadcast(chosen)
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
-    history = backfill_history(t, chosen if fits else None)
+    history = backfill_history(t, chosen if fits else None, dates)
     found = asof_for_single_targets(
-        history, targets, "patient_id", "start_date", "id", _backfill_values(),
+        history, targets, "patient_id", "start_date", "id", _backfill_values(dates),
         broadcast_targets=fits)
-    return chosen, _apply_backfill(_with_details(t, chosen, fits), found, ["patient_id"]), fits
+    return chosen, _apply_backfill(_with_details(t, chosen, fits, columns), found, ["patient_id"], dates), fits
 
 
 def chosen_exams(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
@@ -457,10 +462,18 @@ def fitness_report_all_tenants(t: SourceTables) -> DataFrame:
     A patient appears under every company where their latest eligible exam
     (taken per company) lies on an active contract.
     """
-    chosen = latest_exam_per_patient(all_tenant_candidate_exams(t), ["company_id", "patient_id"])
+    # Exams meet contracts once; the written columns serve both the choice and the backfill.
+    companies = t.companies.select(F.col("id").alias("company_id"))
+    offices = t.offices.select(F.col("id").alias("office_id"), "company_id").join(
+        companies, "company_id", "left_semi")
+    linked = cut_lineage(t.examinations.select(
+        "id", "assumption_id", "start_date", "no_show", eligibility().alias("eligible"), *BACKFILLED_DATES)
+        .where("eligible OR no_show = 0").join(_contracts(t), "assumption_id"), "exam_dates")
+    candidates = linked.where("eligible").drop("no_show", "eligible", *BACKFILLED_DATES).join(offices, "office_id")
+    chosen = latest_exam_per_patient(candidates, ["company_id", "patient_id"])
     chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
     targets = chosen.select("patient_id", F.col("start_date").alias("target_time"))
-    found = asof_latest_before(backfill_history(t), targets, "patient_id", "start_date", "id",
+    found = asof_latest_before(linked.where("no_show = 0"), targets, "patient_id", "start_date", "id",
                                _backfill_values())
     found = found.withColumnRenamed("target_time", "start_date")
     fits = _fits_broadcast(chosen)
@@ -479,15 +492,16 @@ def report_projection(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFra
 
     The transmission columns carry the exam's own date (NULL when missing).
     """
-    chosen = latest_valid_exam(t, company_id)
-    exams = t.examinations.select(F.col("id").alias("examination_id"), "description", "result",
-                                  "prescription_to_company", "transmission_date")
+    chosen = latest_exam_per_patient(tenant_candidate_exams(t, company_id), ["patient_id"])
+    chosen = cut_lineage(chosen.where(F.col("contract_end").isNull()))
+    exams = _with_details(t, chosen, _fits_broadcast(chosen),
+                          ["description", "result", "prescription_to_company", "transmission_date"])
     patients = t.patients.select(F.col("id").alias("patient_id"), "surname", "name", "fiscal_code")
     offices = t.offices.select(F.col("id").alias("office_id"), F.col("name").alias("office_name"),
                                F.col("company_id").alias("office_company"))
     companies = t.bounded_broadcast("companies", t.companies.select(
         F.col("id").alias("office_company"), "business_name"))
-    r = (chosen.join(exams, "examination_id").join(patients, "patient_id")
+    r = (exams.join(patients, "patient_id")
          .join(offices, "office_id", "left").join(companies, "office_company", "left"))
     null_text = F.lit(None).cast("string")
     own_tx = text_to_date(F.col("transmission_date"))
@@ -510,9 +524,19 @@ def asof_backfill(t: SourceTables) -> DataFrame:
         "result_file_date")
 
 
-def collated_positions(report: DataFrame) -> DataFrame:
-    """patient_id, last_name and position of report rows."""
-    return report.select("patient_id", "last_name", "position")
+def _people(t: SourceTables) -> DataFrame:
+    return t.patients.select(F.col("id").alias("patient_id"), F.col("surname").alias("last_name"),
+                             F.col("name").alias("first_name"), "fiscal_code")
+
+
+def report_people(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """Names and business key of everyone in the company's report, without its other columns."""
+    return latest_valid_exam(t, company_id).select("patient_id").join(_people(t), "patient_id")
+
+
+def collated_positions(t: SourceTables, company_id=DEFAULT_COMPANY_ID) -> DataFrame:
+    """patient_id, last_name and position of the company's report rows."""
+    return add_positions(report_people(t, company_id).select("patient_id", "last_name"), report_order())
 
 
 def unsendable_rows(report: DataFrame) -> DataFrame:
@@ -601,7 +625,9 @@ def fitness_expiring_soon(t: SourceTables, company_id=DEFAULT_COMPANY_ID,
     run over an extract is reproducible.  Rows without an expiration date are
     not listed.  ``days_left`` is negative for judgements already expired.
     """
-    report = fitness_report(t, company_id)
+    _, filled, _ = _chosen_and_filled(t, company_id, ["expiration_date"])
+    report = add_positions(filled.select("patient_id", text_to_date("expiration_date").alias("expiration_date"))
+                           .join(_people(t), "patient_id"), report_order())
     if as_of is None:
         # A single scalar: the calendar date of the latest recorded visit.
         as_of = t.examinations.agg(F.to_date(F.max("start_date"))).first()[0]

@@ -65,3 +65,11 @@ def test_report_is_the_same_beyond_the_broadcast_limits(spark, sf_small, monkeyp
     monkeypatch.setattr(rp, "BROADCAST_MAX_CONTRACTS", 0)
     monkeypatch.setattr(rp, "BROADCAST_MAX_TARGETS", 0)
     assert sorted(map(tuple, jobs.fitness_report_job(spark, sf_small).collect()), key=str) == usual
+
+
+def test_names_and_keys_of_the_report_need_no_labels_or_tests(spark, sf_small):
+    t = SourceTables(spark, sf_small)
+    rp.collated_positions(t)
+    rp.unsendable_rows(rp.report_people(t))
+    rp.fitness_expiring_soon(t)
+    assert not {"duties", "duty_has_risk", "examination_details"} & set(t._cache)
