@@ -64,9 +64,6 @@ RULES = {
     "shouting": "CASE WHEN 50 * f.n_shouts <= f.n_words THEN 2 WHEN 10 * f.n_shouts <= f.n_words THEN 1 ELSE 0 END",
 }
 
-# Each rule looks for a defect of its own, so it objects to few good texts: at most this share.
-FALSE_ALARMS = 0.005
-
 
 def votes(facts: str = "facts") -> Column:
     """All rules' votes as one number, base 3, the first rule last."""
@@ -105,7 +102,6 @@ def fit_rules(counts: dict[int, int], steps: int = 100) -> RuleModel:
         rates = np.stack([np.stack([mass[cast[:, at] == vote].sum(axis=0) for vote in range(3)]) + 0.1
                           for at in range(len(RULES))])
         rates /= rates.sum(axis=1, keepdims=True)
-        rates[:, 0, 1] = np.minimum(rates[:, 0, 1], FALSE_ALARMS)
         model = RuleModel((mass[:, 1].sum() + 1) / (weight.sum() + 2), rates)
         if not len(patterns):
             break

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A gram is this many consecutive pieces; a piece is a word, or 12 characters of a longer one.
+# A gram is this many consecutive pieces.  A piece is a word of up to 24 characters; longer runs,
+# such as text written without spaces, give one piece per character, wherever they start.
 GRAM_PIECES = 5
-PIECE = r"\S{1,12}"
+PIECE = r"(?<!\S)\S{1,24}+(?!\S)|\S"
 # log2 of the window: every 8 consecutive grams keep at least one.
 WINDOW_STEPS = 3
 # A kept gram is one long: 32 bits of hash above 31 bits that fall with the position.

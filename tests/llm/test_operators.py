@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import sys
 import textwrap
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,6 +79,14 @@ def test_winnowing_keeps_rightmost_minimum_of_each_window(spark):
     assert {gram >> 31 for gram in shared.kept} & set(found.values())
 
 
+def test_one_more_character_in_text_without_spaces_changes_few_grams(spark):
+    pick = random.Random(9)
+    text = "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(3000))
+    rows = spark.createDataFrame([(text, text[:100] + "新" + text[100:])], "a string, b string")
+    rows = winnowing.with_fingerprint(winnowing.with_fingerprint(rows, "a", "left"), "b", "right")
+    assert rows.select(winnowing.likeness(F.col("left"), F.col("right"))).first()[0] > 0.95
+
+
 @pytest.mark.parametrize("blocks", [1, 4])
 def test_next_row_by_descending_id(spark, blocks):
     ids = random.Random(3).sample(range(1000), 50)
@@ -144,6 +154,21 @@ def test_quality_facts_and_rules(docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_quality_rule_that_objects_at_random_is_outvoted():
+    # Four rules object to 80% of bad texts and 1% of good ones, the last to 30% of either.
+    counts: dict = {}
+    for bad, *cast in product((0, 1), *[(0, 2)] * 5):
+        objects = [0.8 if bad else 0.01] * 4 + [0.3]
+        share = (0.1 if bad else 0.9) * math.prod(rate if vote == 0 else 1 - rate for vote, rate in zip(cast, objects))
+        pattern = sum(vote * 3 ** at for at, vote in enumerate(cast))
+        counts[pattern] = counts.get(pattern, 0) + 10_000 * share
+    model = quality.fit_rules(counts)
+    assert np.allclose(model.vote_rates[:, 0], [[0.8, 0.01]] * 4 + [[0.3, 0.3]], atol=0.01)
+    good = sum(2 * 3 ** at for at in range(5))
+    last, first, both = good - 2 * 81, good - 2, good - 2 - 2 * 3
+    assert list(model.posterior(np.array([good, last, first, both])) > 0.5) == [True, True, True, False]
+
+
 def test_packing_places_every_token_once(docs, no_docs):
     usual = Tokenizer.from_file(WORDS)
     usual.encode_special_tokens = True
