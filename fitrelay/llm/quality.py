@@ -64,6 +64,9 @@ RULES = {
     "shouting": "CASE WHEN 50 * f.n_shouts <= f.n_words THEN 2 WHEN 10 * f.n_shouts <= f.n_words THEN 1 ELSE 0 END",
 }
 
+# Share of good texts that any rule may object to, even if no other rule ever agrees with it.
+FALSE_ALARMS = 0.005
+
 
 def votes(facts: str = "facts") -> Column:
     """All rules' votes as one number, base 3, the first rule last."""
@@ -90,18 +93,25 @@ def fit_rules(counts: dict[int, int], steps: int = 100) -> RuleModel:
     """Expectation-maximisation over the number of texts with each vote pattern.
 
     No labels are used.  It starts from "good unless some rule objects"; each
-    step then re-estimates every rule from the current probabilities.
+    step then re-estimates every rule from the current probabilities.  A rule is
+    taken to be no worse than chance: it objects to good texts at most as often as
+    to texts that another rule objects to.  Defects that never meet in one text
+    thus stay defects, while a rule that objects at random is outvoted.
     """
     patterns = np.array(sorted(counts), int)
     weight = np.array([counts[pattern] for pattern in patterns], float)
     cast = np.array([[pattern // 3 ** at % 3 for at in range(len(RULES))] for pattern in patterns],
                     int).reshape(-1, len(RULES))
-    good = np.where((cast == 0).any(axis=1), 0.05, 0.95)
+    objects = cast == 0
+    good = np.where(objects.any(axis=1), 0.05, 0.95)
+    doubted = objects.sum(axis=1, keepdims=True) > objects  # by another rule
+    by_chance = np.maximum(weight @ (objects & doubted) / np.maximum(weight @ doubted, 1), FALSE_ALARMS)
     for _ in range(steps):
         mass = np.stack([weight * (1 - good), weight * good], axis=1)
         rates = np.stack([np.stack([mass[cast[:, at] == vote].sum(axis=0) for vote in range(3)]) + 0.1
                           for at in range(len(RULES))])
         rates /= rates.sum(axis=1, keepdims=True)
+        rates[:, 0, 1] = np.minimum(rates[:, 0, 1], by_chance)
         model = RuleModel((mass[:, 1].sum() + 1) / (weight.sum() + 2), rates)
         if not len(patterns):
             break
