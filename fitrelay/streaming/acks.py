@@ -42,14 +42,18 @@ def key_status(answers: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 def start_ack_stream(spark: SparkSession, answers_dir: str, output_path: str,
                      checkpoint_path: str, file_glob: str | None = None,
-                     files_per_trigger: int = 1, available_now: bool = True):
+                     files_per_trigger: int | None = None, available_now: bool = True,
+                     bytes_per_trigger: int = 1 << 30):
     """Start the streaming reconciliation; returns the StreamingQuery.
 
     ``answers_dir`` is the landing folder; ``file_glob`` optionally restricts
-    which file names in it hold answers.
+    which file names in it hold answers.  Each micro-batch writes the complete
+    result, so it takes as many waiting files as ``bytes_per_trigger`` allows,
+    unless ``files_per_trigger`` sets their number.
     """
-    reader = (spark.readStream.schema(RECEIVER_RESPONSES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger))
+    reader = spark.readStream.schema(RECEIVER_RESPONSES_SCHEMA)
+    reader = (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger
+              else reader.option("maxBytesPerTrigger", bytes_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(answers_dir)

@@ -40,6 +40,16 @@ def test_ack_stream_restart_counts_each_answer_once(spark, scratch):
                                     ("K3", False, True, 1)]
 
 
+def test_ack_stream_takes_waiting_files_together(spark, scratch):
+    for n in range(4):
+        (spark.createDataFrame([_answer(f"e{n}", n, [("K1", n == 2), (f"K{n + 2}", True)])], RESP)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+    start_ack_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out/_epochs").count() == 1
+    assert sorted(tuple(r)[:4] for r in latest_status(spark, f"{scratch}/out").collect()) == [
+        ("K1", True, True, 4), *[(f"K{n + 2}", True, False, 1) for n in range(4)]]
+
+
 def test_extract_stream_runs_once_per_extract(spark, scratch):
     cfg = SyncConfig(store_root=f"{scratch}/store", sync_key="company:1",
                      endpoint="https://example.invalid", transport=receiver(), max_rows=2)
