@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings every job relies on.  UTC keeps audit timestamps readable; all
 # wall-time arithmetic in the library works on timestamp_ntz and does not
@@ -86,6 +88,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
+def one_row(spark: SparkSession, values: dict, schema: T.StructType | str) -> DataFrame:
+    """A table of one row, written into the plan itself, so that no Python worker has to read it."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0, 1, 1, 1).select(*[F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in fields])
+
+
 def cut_lineage(df, name: str = "lineage"):
     """Write ``df`` as a table in the shared folder and continue from the written copy.
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitrelay.session import one_row
 from fitrelay.sources.exports import append_table
 from fitrelay.sources.history import RunHistory
 
@@ -31,8 +32,9 @@ class ExportLog:
 
     def append(self, sync_key: str, execution_id: str, dry_run: bool, export_path: str, record_count: int,
                exported_at: dt.datetime) -> None:
-        row = (sync_key, execution_id, dry_run, export_path, record_count, exported_at)
-        append_table(self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1), self.path)
+        row = {"sync_key": sync_key, "execution_id": execution_id, "dry_run": dry_run, "export_path": export_path,
+               "record_count": record_count, "exported_at": exported_at}
+        append_table(one_row(self.spark, row, LOG_SCHEMA), self.path)
 
     def rows(self) -> DataFrame:
         """The logged exports, with whether their run ``committed`` a run-history row."""

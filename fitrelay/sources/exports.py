@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fitrelay.functions.fingerprint import json_ready
+from fitrelay.session import one_row
 
 
 def csv_field(c: Column) -> Column:
@@ -37,8 +38,7 @@ def csv_records(rows: DataFrame, columns: list[tuple[str, T.DataType]], order_co
         F.col(order_col).cast("int").alias("record_no"),
         F.concat_ws(",", *[csv_field(json_ready(F.col(n), t)) for n, t in columns])
         .alias("record"))
-    spark = rows.sparkSession
-    head = spark.createDataFrame([(0, header)], "record_no int, record string")
+    head = one_row(rows.sparkSession, {"record_no": 0, "record": header}, "record_no int, record string")
     return head.unionByName(body)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fitrelay.operators.latest import latest_per_key
+from fitrelay.session import one_row
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("sync_key", T.StringType()),
@@ -64,7 +65,7 @@ def row_with_keys(spark: SparkSession, values: dict, failed: DataFrame | None, s
     """
     keys = next(field.name for field in schema if isinstance(field.dataType, T.ArrayType))
     if failed is None:
-        return spark.createDataFrame([tuple((values | {keys: []})[name] for name in schema.names)], schema)
+        return one_row(spark, values | {keys: []}, schema)
     row = failed.agg(F.sort_array(F.collect_list(F.struct("tax_id_code"))).getField("tax_id_code").alias(keys))
     return row.select(*[F.col(keys) if field.name == keys else F.lit(values[field.name]).cast(field.dataType).alias(field.name)
                         for field in schema])

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from fitrelay.plans.payload import with_fingerprint
 from fitrelay.schemas import SNAPSHOT_SCHEMA
+from fitrelay.session import one_row
 
 log = logging.getLogger(__name__)
 
@@ -128,10 +129,10 @@ class SnapshotStore:
     def _store(self, rows: DataFrame, version: str, parent: str | None, chain: list[str]) -> str:
         """Write the pointer, then the rows: a version without rows does not exist yet."""
         path = self.path(version)
-        pointer = self.spark.createDataFrame([(parent, len(chain), chain)], PARENT_SCHEMA)
+        pointer = one_row(self.spark, {"parent": parent, "depth": len(chain), "ancestors": chain}, PARENT_SCHEMA)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields])
         try:
-            pointer.coalesce(1).write.mode("errorifexists").parquet(f"{path}/parent")
+            pointer.write.mode("errorifexists").parquet(f"{path}/parent")
             rows.write.mode("errorifexists").parquet(f"{path}/rows")
         except AnalysisException as err:
             if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):

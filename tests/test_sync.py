@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitrelay.plans.sync import DeliveryError, SyncConfig, incremental_sync, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
 from fitrelay.sources.export_log import ExportError, ExportLog
-from fitrelay.sources.history import RunHistory
+from fitrelay.sources.history import HISTORY_SCHEMA, RunHistory, row_with_keys
 from fitrelay.sources.snapshots import SnapshotStore
 
 
@@ -66,6 +66,16 @@ def exports(root):
     return os.listdir(f"{root}/exports") if os.path.isdir(f"{root}/exports") else []
 
 
+def test_run_row_is_part_of_the_plan(spark):
+    at = dt.datetime(2026, 1, 1, 4, 5, 6, 789, tzinfo=dt.timezone.utc)
+    values = dict.fromkeys(HISTORY_SCHEMA.names) | {"sync_key": "company:1", "last_run_at": at, "append_seq": 1 << 60}
+    row = row_with_keys(spark, values, None, HISTORY_SCHEMA)
+    assert row.rdd.getNumPartitions() == 1  # one task, not one for each core
+    assert [(f.name, f.dataType) for f in row.schema] == [(f.name, f.dataType) for f in HISTORY_SCHEMA]
+    found = row.withColumn("last_run_at", F.unix_micros("last_run_at")).first().asDict()
+    assert found == values | {"last_run_at": int(at.timestamp()) * 1_000_000 + 789, "last_failed_keys": []}
+
+
 def test_dry_run_writes_csv_only(spark, scratch):
     res = run_sync(spark, report(spark, ["K1", "K2"]), config(scratch, dry_run=True), "dry")
     assert (res.status, res.count, res.success, res.failed_keys) == ("dry_run", 2, True, [])
