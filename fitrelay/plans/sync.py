@@ -37,10 +37,11 @@ from pyspark.sql import functions as F
 
 from fitrelay.operators import changes as ch
 from fitrelay.operators.delivery import (
-    Transport, assign_batches, dry_run_request, parse_acks, request_bodies, response_verdict,
-    send_requests)
+    Transport, accept_repeated_fields, assign_batches, dry_run_request, parse_acks, request_bodies,
+    response_verdict, send_requests)
 from fitrelay.plans.payload import payload_item, with_fingerprint
 from fitrelay.schemas import REPORT_COLUMNS, RUN_SCHEMA, SNAPSHOT_SCHEMA
+from fitrelay.session import together
 from fitrelay.sources.export_log import ExportLog
 from fitrelay.sources.exports import append_table, csv_records, export_path, write_csv_export
 from fitrelay.sources.history import RunHistory, RunRecord, row_with_keys
@@ -149,21 +150,28 @@ def _sync(spark: SparkSession, hashed: DataFrame, total_rows: int, config: SyncC
     history = RunHistory(spark, root)
     store = SnapshotStore(spark, root)
 
-    state = history.current_state(config.sync_key)
-    stored_version = state["current_version"] if state else None
-    compared_to = config.compare_version or stored_version
-    pending = ch.changeset(hashed, store.read(compared_to))
-
-    csv_path = write_csv_export(csv_records(hashed, REPORT_COLUMNS, "position"),
-                                export_path(root, execution_id, run_time))
-    ExportLog(spark, root).append(config.sync_key, execution_id, config.dry_run, csv_path, total_rows, run_time)
-
-    sent, seen = _materialise(ch.capped_batch(pending, config.max_rows), f"{run_dir}/sent",
-                              rows=F.count(F.lit(1)))
-    count = seen["rows"]
-    # Of a batch below the cap nothing was left out; else fingerprints alone are counted.
-    capped = config.max_rows is not None and count >= config.max_rows
-    changed = pending.select("_hash").count() if capped else count
+    csv_path = export_path(root, execution_id, run_time)
+
+    def export() -> None:
+        write_csv_export(csv_records(hashed, REPORT_COLUMNS, "position"), csv_path)
+        ExportLog(spark, root).append(config.sync_key, execution_id, config.dry_run, csv_path, total_rows, run_time)
+
+    def choose() -> tuple[str | None, str | None, DataFrame, int, int]:
+        state = history.current_state(config.sync_key)
+        stored_version = state["current_version"] if state else None
+        compared_to = config.compare_version or stored_version
+        pending = ch.changeset(hashed, store.read(compared_to))
+        # A capped batch is chosen from all pending rows, which are counted on the way.
+        waiting = Observation(f"pending-{execution_id}")
+        source = pending if config.max_rows is None else pending.observe(waiting, F.count(F.lit(1)).alias("rows"))
+        sent, seen = _materialise(ch.capped_batch(source, config.max_rows), f"{run_dir}/sent", rows=F.count(F.lit(1)))
+        count = seen["rows"]
+        if config.max_rows is None or count < config.max_rows:
+            return stored_version, compared_to, sent, count, count
+        # A cap of 0 reads no rows.
+        return stored_version, compared_to, sent, count, waiting.get["rows"] if count else pending.count()
+
+    _, (stored_version, compared_to, sent, count, changed) = together(spark, export, choose)
 
     def result(status: str, **kw) -> SyncResult:
         return SyncResult(execution_id=execution_id, dry_run=config.dry_run,
@@ -191,46 +199,39 @@ def _sync(spark: SparkSession, hashed: DataFrame, total_rows: int, config: SyncC
     if config.transport is None:
         raise ValueError("a transport is required to deliver")
     requests = _materialise(bodies, f"{run_dir}/requests")
-    answers = _materialise(
+    accept_repeated_fields(requests)
+    verdict = response_verdict(F.col("status_code"), F.col("body"))
+    answers, summary = _materialise(
         send_requests(requests, config.endpoint, config.transport, config.authorization,
                       config.delivery_parallelism),
-        f"{run_dir}/responses")
-    summary = (answers.select("status_code", response_verdict(F.col("status_code"),
-                                                               F.col("body")).alias("v"))
-               .agg(F.count_if(F.col("v") == "ok").alias("ok"),
-                    F.max("status_code").alias("code"),
-                    F.collect_set(F.concat_ws(":", F.col("status_code").cast("string"), "v"))
-                    .alias("kinds"))
-               .first())
+        f"{run_dir}/responses", ok=F.count_if(verdict == "ok"), code=F.max("status_code"))
     if not summary["ok"]:
-        raise DeliveryError(f"every request of {execution_id} failed: {sorted(summary['kinds'])}")
+        kinds = answers.select(F.concat_ws(":", F.col("status_code").cast("string"), verdict)).distinct().collect()
+        raise DeliveryError(f"every request of {execution_id} failed: {sorted(kind for kind, in kinds)}")
     status_code = summary["code"]
 
     # parse_acks keeps entries of accepted answers only.  A key's success covers
     # every row with that key in any accepted batch; rows of failed batches stay
     # pending, as the receiver never took them.
-    acks = parse_acks(answers, ["batch_id"])
-    accepted = answers.where(response_verdict(F.col("status_code"), F.col("body")) == "ok").select(
+    acks = parse_acks(answers, ["batch_id"], deduplicate=False)  # one answer a batch
+    accepted = answers.where(verdict == "ok").select(
         "batch_id").withColumn("_taken", F.lit(True))
     sent_b = batched.select("batch_id", "patient_id", "fiscal_code", "_hash",
                             *[n for n, _ in REPORT_COLUMNS if n != "fiscal_code"]
                             ).join(accepted, "batch_id", "left")
-    succeeded = acks.where("succeeded").select(F.col("tax_id_code").alias("_k")).distinct()
+    succeeded = acks.where("succeeded").select(F.col("tax_id_code").alias("_k"))
     covered = F.col("_taken") & (F.col("fiscal_code") == F.col("_k"))
     acked = sent_b.join(succeeded, covered, "left_semi")
     unacked_keys = sent_b.join(succeeded, covered, "left_anti")
     failed_df = (acks.where(~F.col("succeeded")).select("tax_id_code")
                  .unionByName(unacked_keys.select(F.col("fiscal_code").alias("tax_id_code")))
                  .distinct())
-    failed, seen = _materialise(failed_df, f"{run_dir}/failed", rows=F.count(F.lit(1)))
-    failed_count = seen["rows"]
 
     # The next snapshot is the compared version's delivered rows plus the newly
     # acknowledged fingerprints (sent rows were pending, so none of them is
     # already delivered); it is stored as a delta on that version.
     added = acked.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).dropDuplicates(["_hash"])
     version = new_version_name(execution_id, run_time)
-    store.write_next(compared_to, added, version)
 
     per_key = acks.groupBy("tax_id_code").agg(
         F.max(F.col("succeeded").cast("int")).alias("_ok"),
@@ -246,9 +247,13 @@ def _sync(spark: SparkSession, hashed: DataFrame, total_rows: int, config: SyncC
         F.lit(run_time).cast("timestamp").alias("run_at"))
     # The acknowledged-row count is observed while the audit is appended.
     seen = Observation(f"audit-{execution_id}")
-    append_table(audit.observe(seen, F.count_if(F.col("outcome") == "acked").alias("acked")),
-                 f"{root}/delivery_audit")
-    acked_count = seen.get["acked"]
+    (failed, found), _, _ = together(
+        spark,
+        lambda: _materialise(failed_df, f"{run_dir}/failed", rows=F.count(F.lit(1))),
+        lambda: store.write_next(compared_to, added, version),
+        lambda: append_table(audit.observe(seen, F.count_if(F.col("outcome") == "acked").alias("acked")),
+                             f"{root}/delivery_audit"))
+    failed_count, acked_count = found["rows"], seen.get["acked"]
 
     if before_commit is not None:
         before_commit()

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +91,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time; their results in order.
+
+    For steps of short Spark jobs, which leave most cores idle.  An error is raised
+    when all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def one_row(spark: SparkSession, values: dict, schema: T.StructType | str) -> DataFrame:
     """A table of one row, written into the plan itself, so that no Python worker has to read it."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
+from fitrelay.plans import sync
 from fitrelay.plans.sync import DeliveryError, SyncConfig, incremental_sync, results_frame, run_sync
 from fitrelay.schemas import REPORT_COLUMNS
 from fitrelay.sources.export_log import ExportError, ExportLog
@@ -66,6 +68,27 @@ def exports(root):
     return os.listdir(f"{root}/exports") if os.path.isdir(f"{root}/exports") else []
 
 
+def test_independent_steps_of_a_run_overlap(spark, scratch, monkeypatch):
+    def meeting(step, meet):
+        def run(*args, **kw):
+            meet.wait()
+            return step(*args, **kw)
+        return run
+    chosen, kept = threading.Barrier(2, timeout=60), threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(sync, "write_csv_export", meeting(sync.write_csv_export, chosen))
+    monkeypatch.setattr(sync.ch, "capped_batch", meeting(sync.ch.capped_batch, chosen))
+    monkeypatch.setattr(SnapshotStore, "write_next", meeting(SnapshotStore.write_next, kept))
+    monkeypatch.setattr(sync, "append_table", meeting(sync.append_table, kept))
+    res = run_sync(spark, report(spark, ["K1", "K2", "K3"]), config(scratch, max_rows=2), "a")
+    assert (res.total_changed_rows, res.count, res.acknowledged, res.status) == (3, 2, 2, "success")
+    assert snapshot_keys(spark, scratch, res.current_version) == ["K1", "K2"]
+
+
+def test_cap_of_zero_counts_pending_rows(spark, scratch):
+    res = run_sync(spark, report(spark, ["K1", "K2"]), config(scratch, max_rows=0), "a")
+    assert (res.total_changed_rows, res.count, res.status) == (2, 0, "no_changes")
+
+
 def test_run_row_is_part_of_the_plan(spark):
     at = dt.datetime(2026, 1, 1, 4, 5, 6, 789, tzinfo=dt.timezone.utc)
     values = dict.fromkeys(HISTORY_SCHEMA.names) | {"sync_key": "company:1", "last_run_at": at, "append_seq": 1 << 60}
