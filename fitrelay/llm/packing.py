@@ -53,7 +53,7 @@ class WordIds:
         if not parts:
             return self.ids(word)
         letters = parts[1].lower()
-        return self.merge(word) if letters == word else self.words[letters] + (self.ids(parts[2]) if parts[2] else b"")
+        return self.merge(word) if letters == word else self.words[letters] + (self.words[parts[2]] if parts[2] else b"")
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""

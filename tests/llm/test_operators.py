@@ -169,6 +169,14 @@ def test_quality_rule_that_objects_at_random_is_outvoted():
     assert list(model.posterior(np.array([good, last, first, both])) > 0.5) == [True, True, True, False]
 
 
+def test_punctuation_is_encoded_once(monkeypatch):
+    words, asked = packing.WordIds(WORDS), []
+    ids = words.ids
+    monkeypatch.setattr(words, "ids", lambda text: asked.append(text) or ids(text))
+    assert words.encode("One, two, Three,\nfour,") == ids("One, two, Three,\nfour,")
+    assert asked == [","]
+
+
 def test_packing_places_every_token_once(docs, no_docs):
     usual = Tokenizer.from_file(WORDS)
     usual.encode_special_tokens = True
